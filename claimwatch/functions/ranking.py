@@ -1,9 +1,10 @@
 """Exact ranks and running sums that never put one key, or the whole table, into one task.
 
 A plain ``row_number().over(Window.orderBy(...))`` or a window over a hot key runs in a single
-task. Here rows are range-partitioned on the ordering (a content hash breaks full ties, so even a
-key holding a third of all rows spreads over many partitions). Each partition computes local
-running sums; per-partition totals are small and give each partition its offset.
+task. Here rows are range-partitioned on the ordering (a per-row id breaks full ties, so even a
+key or a group of identical copies holding a third of all rows spreads over many partitions).
+Each partition computes local running sums; per-partition totals are small and give each
+partition its offset.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwatch.session import checkpoint_root
+
 _PID, _TB = "_rk_pid", "_rk_tiebreak"
 
 
@@ -34,8 +37,13 @@ def running_sum(df: DataFrame, values: dict[str, Column], order: list[Column],
 
     local_w = Window.partitionBy(_PID, *by).orderBy(*order, F.col(_TB)).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(f"_rk_v_{k}").over(local_w).alias(f"_rk_l_{k}") for k in names])
+    # Partition ids are only meaningful for one execution of the range shuffle; materialize the
+    # locally summed rows once (a reliable checkpoint in the shared checkpoint folder) so the
+    # per-partition totals and the rows they offset come from the same data.
+    checkpoint_root(spark)
+    local = local.checkpoint(eager=True)
 
-    totals = ranged.groupBy(_PID, *by).agg(*[F.sum(f"_rk_v_{k}").alias(f"_rk_t_{k}") for k in names])
+    totals = local.groupBy(_PID, *by).agg(*[F.sum(f"_rk_v_{k}").alias(f"_rk_t_{k}") for k in names])
     before_w = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, *by, *[F.coalesce(F.sum(f"_rk_t_{k}").over(before_w), F.lit(0))
                                          .alias(f"_rk_o_{k}") for k in names])

@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return, over views named after the tables.
+
+Tests run each statement on DuckDB over the same Parquet files and compare it with the Spark job.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
