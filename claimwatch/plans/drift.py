@@ -22,3 +22,15 @@ def ks_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
 def retrain_decision(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Whether drift or new frauds call for retraining."""
     return DR.retrain_decision(read_table(spark, root, "claim_facts"), as_of)
+
+
+# Reference SQL (DuckDB) for the period sizes.
+DRIFT_WINDOWS_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE processing_timestamp >= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 60 DAY
+                            AND processing_timestamp <= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 30 DAY) AS b,
+         count(*) FILTER (WHERE processing_timestamp >= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 7 DAY) AS r
+  FROM claim_facts)
+SELECT 'baseline' AS period, b AS rows, b >= 100 AND r >= 100 AS sufficient FROM c
+UNION ALL SELECT 'recent', r, b >= 100 AND r >= 100 FROM c
+"""

@@ -234,3 +234,16 @@ def retrain_if_needed(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
         trained, promoted = False, False
     row = [(retrain, reason, ready, trained, promoted)]
     return spark.createDataFrame(row, "retrain boolean, reason string, ready boolean, trained boolean, promoted boolean")
+
+
+# Reference SQL (DuckDB) for the serving features.
+SERVING_FEATURES_SQL = """
+SELECT request_id, coalesce(claim_id, 'unknown') AS claim_id,
+       coalesce(CAST(claim_amount AS DOUBLE), 0.0) AS claim_amount, coalesce(CAST(patient_age AS DOUBLE), 0.0) AS patient_age,
+       coalesce(CAST(days_to_submission AS DOUBLE), 0.0) AS days_to_submission,
+       CASE WHEN claim_status = 'DENIED' THEN 1 ELSE 0 END AS status_denied,
+       CASE WHEN claim_status = 'PAID' THEN 1 ELSE 0 END AS status_paid,
+       CASE WHEN place_of_service = 'ER' THEN 1 ELSE 0 END AS is_er,
+       CASE WHEN place_of_service = 'Inpatient' THEN 1 ELSE 0 END AS is_inpatient
+FROM (SELECT DISTINCT * FROM scoring_requests)
+"""

@@ -177,3 +177,109 @@ def insert_operational_claims(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
         "procedure_codes": proc_new if proc_old is None else proc_old.unionByName(proc_new),
     })
     return decisions.select("claim_id", "accepted", "reason", "last_updated")
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the lookups above.
+CLAIM_LOOKUP_SQL = """
+SELECT claim_id, patient_id, provider_id, claim_amount, fraud_risk_score, high_risk_flag, claim_status
+FROM claim_registry WHERE claim_id IN (SELECT claim_id FROM fraud_alerts)
+"""
+
+PATIENT_HISTORY_SQL = """
+SELECT * FROM (
+  SELECT patient_id, row_number() OVER (PARTITION BY patient_id ORDER BY service_date DESC NULLS LAST, claim_id) AS rank,
+         claim_id, claim_amount, service_date, fraud_risk_score, high_risk_flag
+  FROM claim_registry) WHERE rank <= 100
+"""
+
+PROVIDER_HISTORY_SQL = """
+SELECT * FROM (
+  SELECT provider_id, row_number() OVER (PARTITION BY provider_id ORDER BY submission_date DESC NULLS LAST, claim_id) AS rank,
+         claim_id, patient_id, claim_amount, submission_date, claim_status, fraud_risk_score
+  FROM claim_registry) WHERE rank <= 100
+"""
+
+CLAIMS_BY_STATUS_SQL = """
+SELECT row_number() OVER (ORDER BY submission_date DESC NULLS LAST, claim_id) AS rank,
+       claim_id, patient_id, provider_id, claim_amount, submission_date
+FROM claim_registry WHERE claim_status = 'DENIED' ORDER BY rank LIMIT 100
+"""
+
+TOP_HIGH_RISK_SQL = """
+SELECT row_number() OVER (ORDER BY fraud_risk_score DESC NULLS LAST, claim_id) AS rank,
+       claim_id, patient_id, provider_id, claim_amount, fraud_risk_score, submission_date
+FROM claim_registry WHERE high_risk_flag ORDER BY rank LIMIT 100
+"""
+
+ACTIVE_ALERTS_SQL = """
+SELECT row_number() OVER (ORDER BY alert_timestamp DESC, alert_id) AS rank,
+       alert_id, claim_id, alert_timestamp, alert_type, severity, fraud_score, reason
+FROM fraud_alerts WHERE investigated = false ORDER BY rank LIMIT 100
+"""
+
+CLAIM_ALERTS_SQL = """
+SELECT claim_id, row_number() OVER (PARTITION BY claim_id ORDER BY alert_timestamp DESC, alert_id) AS rank,
+       alert_id, alert_timestamp, alert_type, severity, investigated
+FROM fraud_alerts WHERE claim_id IN (SELECT claim_id FROM claim_registry)
+"""
+
+PROVIDER_ROLLUP_SQL = """
+SELECT p.provider_id, coalesce(c.total, 0) AS total_claims, coalesce(c.flagged, 0) AS flagged_claims,
+       CAST(coalesce(c.flagged, 0) AS DOUBLE) / nullif(coalesce(c.total, 0), 0) AS risk_score,
+       TIMESTAMPTZ '2027-01-01 00:00:00+00' AS last_updated
+FROM providers p LEFT JOIN (
+  SELECT provider_id, count(*) AS total, count(*) FILTER (WHERE high_risk_flag) AS flagged
+  FROM claim_registry GROUP BY 1) c USING (provider_id)
+"""
+
+PROVIDERS_BY_RISK_SQL = """
+SELECT row_number() OVER (ORDER BY risk_score DESC NULLS LAST, total_claims DESC NULLS LAST, provider_id) AS rank,
+       provider_id, provider_name, risk_score, total_claims, flagged_claims
+FROM providers ORDER BY rank LIMIT 20
+"""
+
+RISK_TIERS_SQL = """
+SELECT claim_id, fraud_risk_score,
+       CASE WHEN fraud_risk_score IS NULL THEN NULL WHEN fraud_risk_score >= 0.8 THEN 'CRITICAL'
+            WHEN fraud_risk_score >= 0.5 THEN 'HIGH' WHEN fraud_risk_score >= 0.3 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level,
+       fraud_risk_score > 0.5 AS is_fraud
+FROM claim_registry
+"""
+
+REVIEW_ROUTE_SQL = """
+SELECT claim_id, fraud_risk_score,
+       CASE WHEN fraud_risk_score IS NULL THEN NULL WHEN fraud_risk_score > 0.7 THEN 'REVIEW_NOW'
+            WHEN fraud_risk_score >= 0.3 THEN 'REVIEW_24H' ELSE 'AUTO_APPROVE' END AS route
+FROM claim_registry
+"""
+
+DIAGNOSIS_CODE_ROWS_SQL = """
+SELECT DISTINCT claim_id, CAST(pos - 1 AS BIGINT) AS code_sequence, code AS diagnosis_code
+FROM (SELECT claim_id, unnest(diagnosis_codes) AS code, unnest(range(1, len(diagnosis_codes) + 1)) AS pos FROM claim_facts)
+WHERE code IS NOT NULL
+"""
+
+PROCEDURE_CODE_ROWS_SQL = """
+SELECT DISTINCT claim_id, CAST(pos - 1 AS BIGINT) AS code_sequence, code AS procedure_code
+FROM (SELECT claim_id, unnest(procedure_codes) AS code, unnest(range(1, len(procedure_codes) + 1)) AS pos FROM claim_facts)
+WHERE code IS NOT NULL
+"""
+
+DELETE_CLAIMS_SQL = """
+SELECT d.claim_id, d.claim_id IN (SELECT claim_id FROM claim_registry) AS found,
+       (SELECT count(*) FROM fraud_alerts a WHERE a.claim_id = d.claim_id) AS alerts_kept
+FROM (SELECT DISTINCT claim_id FROM claim_deletions) d
+"""
+
+ALERT_WORKLIST_SQL = """
+SELECT row_number() OVER (ORDER BY
+         CASE upper(trim(a.severity)) WHEN 'CRITICAL' THEN 1 WHEN 'HIGH' THEN 2 WHEN 'MEDIUM' THEN 3 WHEN 'LOW' THEN 4 ELSE 5 END,
+         a.fraud_score DESC NULLS LAST, a.alert_timestamp, a.alert_id) AS priority,
+       a.alert_id, a.severity, a.fraud_score, a.claim_id, r.claim_amount, r.provider_id, p.provider_name,
+       r.patient_id, t.patient_age
+FROM fraud_alerts a
+LEFT JOIN claim_registry r ON r.claim_id = a.claim_id
+LEFT JOIN providers p ON p.provider_id = r.provider_id
+LEFT JOIN patients t ON t.patient_id = r.patient_id
+WHERE a.investigated IS NOT true
+"""

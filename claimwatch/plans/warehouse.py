@@ -194,3 +194,177 @@ def weak_labels(spark: SparkSession, root: str, seed: int = 42, fraud_rate: floa
     from claimwatch.operators.labels import weak_label
     return weak_label(facts(spark, root), seed, fraud_rate).select(
         "claim_id", "processing_timestamp", "weak_score", "weak_label")
+
+
+# Reference SQL (DuckDB, tables as views named after them) stating what the jobs above return;
+# tests compare each job with its statement.
+AS_OF_SQL = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
+UTC_DAY = "CAST({c} AT TIME ZONE 'UTC' AS DATE)"
+
+COUNT_CLAIMS_SQL = """
+SELECT (SELECT count(*) FROM claim_facts) AS claims, (SELECT count(*) FROM claim_errors) AS errors
+"""
+
+NEW_FRAUD_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE synthetic_label_is_fraud = 1) AS new_fraud_cases
+FROM claim_facts WHERE processing_timestamp >= {AS_OF_SQL} - INTERVAL 7 DAY
+"""
+
+TRAINING_READINESS_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS total_claims, count(*) FILTER (WHERE synthetic_label_is_fraud = 1) AS fraud_claims
+  FROM claim_facts WHERE processing_timestamp >= {AS_OF_SQL} - INTERVAL 30 DAY)
+SELECT total_claims, fraud_claims, total_claims >= 1000 AND fraud_claims >= 50 AS ready,
+       CASE WHEN total_claims < 1000 THEN 'not_enough_claims' WHEN fraud_claims < 50 THEN 'not_enough_fraud' END AS reason
+FROM c
+"""
+
+DAILY_VOLUME_SQL = f"""
+WITH d AS (SELECT {UTC_DAY.format(c='processing_timestamp')} AS day, count(*) AS claims
+           FROM claim_facts WHERE processing_timestamp IS NOT NULL GROUP BY 1),
+     r AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT r.day, coalesce(d.claims, 0) AS claims,
+       CASE WHEN coalesce(d.claims, 0) = 0 THEN 'FAIL' WHEN coalesce(d.claims, 0) < 10 THEN 'WARN' ELSE 'OK' END AS status
+FROM r LEFT JOIN d USING (day)
+"""
+
+ERROR_RATE_SQL = f"""
+WITH c AS (SELECT {UTC_DAY.format(c='processing_timestamp')} AS day, count(*) AS claims FROM claim_facts
+           WHERE processing_timestamp IS NOT NULL GROUP BY 1),
+     e AS (SELECT {UTC_DAY.format(c='error_timestamp')} AS day, count(*) AS errors FROM claim_errors
+           WHERE error_timestamp IS NOT NULL GROUP BY 1),
+     j AS (SELECT coalesce(c.day, e.day) AS day, coalesce(claims, 0) AS claims, coalesce(errors, 0) AS errors
+           FROM c FULL OUTER JOIN e ON c.day = e.day)
+SELECT day, claims, errors,
+       CASE WHEN claims + errors = 0 THEN 0.0 ELSE 100.0 * errors / (errors + claims) END AS error_pct,
+       CASE WHEN claims + errors = 0 THEN false ELSE 100.0 * errors / (errors + claims) > 5 END AS warning
+FROM j
+"""
+
+RISK_DISTRIBUTION_SQL = f"""
+SELECT {UTC_DAY.format(c='processing_timestamp')} AS day, high_risk_flag,
+       CASE WHEN high_risk_flag THEN 'High Risk' ELSE 'Normal' END AS label, count(*) AS claims
+FROM claim_facts WHERE processing_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+ERROR_BREAKDOWN_SQL = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, error ASC) AS rank, error, count(*) AS errors,
+       max(error_timestamp) AS last_seen
+FROM claim_errors GROUP BY error
+"""
+
+DATA_QUALITY_DAILY_SQL = """
+WITH c AS (SELECT count(*) AS claims, count(*) FILTER (WHERE high_risk_flag) AS high FROM claim_facts
+           WHERE processing_timestamp >= TIMESTAMPTZ '2026-12-31 00:00:00+00'
+             AND processing_timestamp < TIMESTAMPTZ '2027-01-01 00:00:00+00'),
+     e AS (SELECT count(*) AS errors FROM claim_errors
+           WHERE error_timestamp >= TIMESTAMPTZ '2026-12-31 00:00:00+00'
+             AND error_timestamp < TIMESTAMPTZ '2027-01-01 00:00:00+00'),
+     v AS (SELECT claims, high, errors,
+                  CASE WHEN claims + errors = 0 THEN 0.0 ELSE 100.0 * errors / (errors + claims) END AS pct FROM c, e)
+SELECT 'daily_volume' AS "check", CAST(claims AS DOUBLE) AS value,
+       CASE WHEN claims = 0 THEN 'FAIL' WHEN claims < 10 THEN 'WARN' ELSE 'OK' END AS status FROM v
+UNION ALL SELECT 'error_rate', pct, CASE WHEN pct > 5 THEN 'WARN' ELSE 'OK' END FROM v
+UNION ALL SELECT 'high_risk_claims', CAST(high AS DOUBLE), 'INFO' FROM v
+UNION ALL SELECT 'normal_claims', CAST(claims - high AS DOUBLE), 'INFO' FROM v
+"""
+
+LATEST_CLAIMS_SQL = """
+SELECT row_number() OVER (ORDER BY processing_timestamp DESC, claim_id ASC) AS rank, claim_id, processing_timestamp,
+       claim_amount, fraud_risk_score, high_risk_flag
+FROM claim_facts
+WHERE processing_timestamp >= TIMESTAMPTZ '2026-12-31 00:00:00+00' AND processing_timestamp < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+ORDER BY rank LIMIT 100
+"""
+
+RECENT_CLAIMS_SQL = f"""
+SELECT row_number() OVER (ORDER BY processing_timestamp DESC, claim_id ASC) AS rank, claim_id, processing_timestamp,
+       (epoch_us({AS_OF_SQL}) - epoch_us(processing_timestamp)) // 60000000 AS age_minutes,
+       claim_amount, fraud_risk_score
+FROM claim_facts
+WHERE processing_timestamp >= {AS_OF_SQL} - INTERVAL 1 HOUR AND processing_timestamp <= {AS_OF_SQL}
+ORDER BY rank LIMIT 10
+"""
+
+LATEST_SUBMITTED_SQL = """
+SELECT row_number() OVER (ORDER BY submission_date DESC NULLS LAST, claim_id ASC, processing_timestamp ASC NULLS LAST) AS rank,
+       claim_id, submission_date, claim_amount, claim_status
+FROM claim_facts ORDER BY rank LIMIT 5
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT synthetic_label_is_fraud, count(*) AS claims,
+       round(CAST(100.0 * count(*) / sum(count(*)) OVER () AS DECIMAL(18, 6)), 2)::DOUBLE AS pct
+FROM claim_facts GROUP BY 1
+"""
+
+FRAUD_TRENDS_BY_REGION_SQL = """
+SELECT provider_region, count(*) FILTER (WHERE synthetic_label_is_fraud IS NOT NULL) AS claims,
+       count(*) FILTER (WHERE synthetic_label_is_fraud = 1) AS frauds,
+       CAST(count(*) FILTER (WHERE synthetic_label_is_fraud = 1) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE synthetic_label_is_fraud IS NOT NULL), 0) AS fraud_rate
+FROM claim_facts GROUP BY 1
+"""
+
+FRAUD_TRENDS_BY_PROCEDURE_SQL = """
+WITH x AS (SELECT DISTINCT rid, code, synthetic_label_is_fraud FROM (
+             SELECT row_number() OVER () AS rid, unnest(procedure_codes) AS code, synthetic_label_is_fraud FROM claim_facts)
+           WHERE code IS NOT NULL)
+SELECT code AS procedure_code, count(*) FILTER (WHERE synthetic_label_is_fraud IS NOT NULL) AS claims,
+       count(*) FILTER (WHERE synthetic_label_is_fraud = 1) AS frauds,
+       CAST(count(*) FILTER (WHERE synthetic_label_is_fraud = 1) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE synthetic_label_is_fraud IS NOT NULL), 0) AS fraud_rate
+FROM x GROUP BY 1
+"""
+
+FEATURE_ROWS_SQL = """
+SELECT claim_id, processing_timestamp, claim_amount, patient_age, days_to_submission,
+       CASE WHEN claim_status = 'DENIED' THEN 1 ELSE 0 END AS status_denied,
+       CASE WHEN claim_status = 'PAID' THEN 1 ELSE 0 END AS status_paid,
+       CASE WHEN place_of_service = 'ER' THEN 1 ELSE 0 END AS is_er,
+       CASE WHEN place_of_service = 'Inpatient' THEN 1 ELSE 0 END AS is_inpatient,
+       synthetic_label_is_fraud AS label
+FROM claim_facts
+"""
+
+TRAINING_SET_SQL = """
+SELECT claim_id, claim_amount, patient_age, days_to_submission,
+       CASE WHEN claim_status = 'DENIED' THEN 1 ELSE 0 END AS status_denied,
+       CASE WHEN claim_status = 'PAID' THEN 1 ELSE 0 END AS status_paid,
+       CASE WHEN place_of_service = 'ER' THEN 1 ELSE 0 END AS is_er,
+       CASE WHEN place_of_service = 'Inpatient' THEN 1 ELSE 0 END AS is_inpatient,
+       CASE WHEN synthetic_label_is_fraud = 1 THEN 1 ELSE 0 END AS is_fraud
+FROM claim_facts
+WHERE synthetic_label_is_fraud IS NOT NULL AND claim_amount IS NOT NULL AND patient_age IS NOT NULL
+"""
+
+CLASS_BALANCE_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE synthetic_label_is_fraud = 1) AS n1,
+                  count(*) FILTER (WHERE synthetic_label_is_fraud <> 1) AS n0
+           FROM claim_facts
+           WHERE synthetic_label_is_fraud IS NOT NULL AND claim_amount IS NOT NULL AND patient_age IS NOT NULL),
+     t AS (SELECT n0, n1, n0 + n1 AS n, (n0 + n1) - ((n0 + n1 + 4) // 5) AS tr FROM c),
+     f AS (SELECT n0, n1, n, tr, tr * n0 // n AS a0, tr * n1 // n AS a1, (tr * n0) % n AS r0, (tr * n1) % n AS r1 FROM t),
+     q AS (SELECT n0, n1,
+                  a0 + CASE WHEN a0 + a1 < tr AND r1 < r0 THEN 1 ELSE 0 END AS t0,
+                  a1 + CASE WHEN a0 + a1 < tr AND r1 >= r0 THEN 1 ELSE 0 END AS t1 FROM f),
+     s AS (SELECT 'all' AS stage, n1 AS frauds, n0 AS non_frauds FROM q
+           UNION ALL SELECT 'train', t1, t0 FROM q
+           UNION ALL SELECT 'test', n1 - t1, n0 - t0 FROM q
+           UNION ALL SELECT 'resampled', greatest(t0, t1), greatest(t0, t1) FROM q)
+SELECT stage, frauds + non_frauds AS rows, frauds, non_frauds,
+       CAST(frauds AS DOUBLE) / nullif(frauds + non_frauds, 0) AS fraud_rate
+FROM s
+"""
+
+HIGH_RISK_REPORT_SQL = """
+SELECT row_number() OVER (ORDER BY fraud_risk_score DESC NULLS LAST, claim_id, processing_timestamp) AS rank,
+       claim_id, fraud_risk_score, claim_amount, provider_region
+FROM claim_facts WHERE high_risk_flag
+"""
+
+LATEST_INGESTED_SQL = """
+SELECT row_number() OVER (ORDER BY ingest_ts DESC, claim_id, processing_timestamp ASC NULLS LAST) AS rank,
+       claim_id, ingest_ts, claim_amount, patient_age, synthetic_label_is_fraud
+FROM claim_facts WHERE ingest_ts IS NOT NULL ORDER BY rank LIMIT 20
+"""
