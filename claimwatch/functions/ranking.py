@@ -85,3 +85,27 @@ def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], limit: in
     return (df.select(*df.columns, F.row_number().over(w).alias(name))
             .where(F.col(name) <= limit)
             .withColumn(name, F.col(name).cast("int")))
+
+
+def hash_rank(df: DataFrame, hash_col: str, by: list[str] | None = None, name: str = "rank",
+              buckets: int = 1024) -> DataFrame:
+    """1-based rank by a 64-bit hash column within ``by``, for rows whose hashes are distinct.
+
+    Rows fall into ``buckets`` hash ranges (the top bits of the hash), which are balanced because
+    the hashes are uniform and distinct; each bucket is numbered locally and offset by the sizes
+    of the buckets before it (a table of at most groups x buckets rows). Deterministic, so every
+    re-execution gives the same ranks.
+    """
+    by = list(by or [])
+    bits = max(1, (buckets - 1).bit_length())
+    b = F.shiftrightunsigned(F.col(hash_col), 64 - bits).alias("_hr_b")
+    tagged = df.select("*", b)
+    sizes = tagged.groupBy(*by, "_hr_b").agg(F.count(F.lit(1)).alias("_hr_n"))
+    before = Window.partitionBy(*by).orderBy("_hr_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_hr_b", F.coalesce(F.sum("_hr_n").over(before), F.lit(0)).alias("_hr_o"))
+    local = tagged.withColumn("_hr_l", F.row_number().over(Window.partitionBy(*by, "_hr_b").orderBy(hash_col)))
+    keys = [*by, "_hr_b"]
+    if not by:
+        offsets = F.broadcast(offsets)  # at most ``buckets`` rows
+    joined = local.join(offsets, keys)
+    return joined.select(*df.columns, (F.col("_hr_l") + F.col("_hr_o")).cast("long").alias(name))
