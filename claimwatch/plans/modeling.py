@@ -67,15 +67,15 @@ def train_run(spark: SparkSession, claims: DataFrame, store: ModelStore, params:
 
 
 def validate(spark: SparkSession, store: ModelStore, run: TrainingRun) -> DataFrame:
-    """Reload the stored version, score the holdout and decide whether it may go live."""
+    """Reload the stored version, score the holdout once and decide whether it may go live."""
     reloaded = store.load(run.version)
-    test = run.split.where(F.col("split") == "test")
-    cmp = (TR.score(reloaded, run.test_scored, "reloaded_score")
-           .agg(F.count(F.lit(1)).alias("rows_scored"),
-                F.coalesce(F.bool_and(F.col("reloaded_score").between(0.0, 1.0)), F.lit(False)).alias("scores_in_range"),
-                F.coalesce(F.bool_and(F.abs(F.col("reloaded_score") - F.col("fraud_score")) <= 1e-12), F.lit(False))
-                .alias("same_as_trained")))
-    ev = TR.score(reloaded, test).select(F.col("fraud_score").alias("score"), F.col("is_fraud").alias("actual"))
+    again = TR.score(reloaded, run.test_scored, "reloaded_score").checkpoint(eager=True)
+    cmp = again.agg(
+        F.count(F.lit(1)).alias("rows_scored"),
+        F.coalesce(F.bool_and(F.col("reloaded_score").between(0.0, 1.0)), F.lit(False)).alias("scores_in_range"),
+        F.coalesce(F.bool_and(F.abs(F.col("reloaded_score") - F.col("fraud_score")) <= 1e-12), F.lit(False))
+        .alias("same_as_trained"))
+    ev = again.select(F.col("reloaded_score").alias("score"), F.col("is_fraud").alias("actual"))
     auc = MT.roc_auc(ev).select("roc_auc").scalar()
     passed = F.col("scores_in_range") & F.col("same_as_trained") & (F.col("rows_scored") > 0)
     return cmp.select("rows_scored", "scores_in_range", "same_as_trained", auc.alias("roc_auc"), passed.alias("passed"))
