@@ -270,3 +270,11 @@ def delete_claims(deletions: DataFrame, registry: DataFrame, alerts: DataFrame)
     return (wanted.join(found, "claim_id", "left").join(kept, "claim_id", "left")
             .select("claim_id", F.coalesce("found", F.lit(False)).alias("found"),
                     F.coalesce("alerts_kept", F.lit(0)).cast("long").alias("alerts_kept")))
+
+
+def written_rows(candidates: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Fact rows of accepted claims that share the accepted write's processing time (null-safe),
+    i.e. the rows whose code arrays go into the child tables."""
+    keys = accepted.select(F.col("claim_id").alias("_a_id"), F.col("processing_timestamp").alias("_a_ts"))
+    cond = (candidates["claim_id"] == keys["_a_id"]) & candidates["processing_timestamp"].eqNullSafe(keys["_a_ts"])
+    return candidates.join(keys, cond, "left_semi")

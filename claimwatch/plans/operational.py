@@ -167,7 +167,7 @@ def insert_operational_claims(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     decided.write.mode("overwrite").parquet(path)
     decisions = spark.read.parquet(path)
     accepted = decisions.where(F.col("accepted")).select("row.*").select(*REGISTRY_COLUMNS)
-    new_facts = facts.join(accepted.select("claim_id", "processing_timestamp"), ["claim_id", "processing_timestamp"], "left_semi")
+    new_facts = O.written_rows(facts, accepted)
     diag_old = store.read("diagnosis_codes")
     proc_old = store.read("procedure_codes")
     diag_new, proc_new = O.diagnosis_rows(new_facts), O.procedure_rows(new_facts)

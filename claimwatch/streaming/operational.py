@@ -63,7 +63,7 @@ def sync_micro_batch(batch: DataFrame, batch_id: int, store: SnapshotStore, base
     try:
         append_batch(decided.select("claim_id", "accepted", "reason", "last_updated"), log_path, batch_id)
         accepted = decided.where(F.col("accepted")).select("row.*").select(*REGISTRY_COLUMNS)
-        new_rows = batch.join(accepted.select("claim_id"), "claim_id", "left_semi")
+        new_rows = O.written_rows(batch, accepted)
         new_registry = registry.select(*REGISTRY_COLUMNS).unionByName(accepted)
         diag_old, proc_old = store.read("diagnosis_codes"), store.read("procedure_codes")
         diag, proc = O.diagnosis_rows(new_rows), O.procedure_rows(new_rows)
