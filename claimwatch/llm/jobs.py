@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwatch.llm.content_sort import content_groups
 from claimwatch.llm.repeated_passages import remove_repeated_passages
+from claimwatch.llm.signature_tree import similar_documents
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -14,3 +16,13 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that recur in the corpus."""
     return remove_repeated_passages(documents(spark, root), with_text=False)
+
+
+def content_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which row stays of each group of documents that differ in white space at most."""
+    return content_groups(documents(spark, root))
+
+
+def similar_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sharing three quarters of their five-word shingles."""
+    return similar_documents(documents(spark, root))

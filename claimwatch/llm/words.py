@@ -56,30 +56,46 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), at
 
 
+def slices(at: np.ndarray):
+    """Ranges of texts that together hold a slice's bytes, or one text that holds more."""
+    first = 0
+    while first < len(at) - 1:
+        last = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, side="right")) - 1)
+        yield first, last
+        first = last
+
+
+def span_hashes(codes: np.ndarray):
+    """A function that gives the hash of any spans of a sequence of codes."""
+    up, down = powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[:-1], out=sums[1:])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_spans(piece: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a slice begin and end; ``own`` has the places where its texts do."""
+    blank = np.ones(len(piece) + 1, bool)  # blank[i + 1] is for byte i
+    blank[1:] = SPACE[piece]
+    begins = blank[:-1].copy()
+    begins[own[own < len(piece)]] = True
+    stops = np.ones(len(piece) + 1, bool)
+    stops[:-1] = blank[1:]
+    stops[own] = True
+    return np.flatnonzero(begins & ~blank[1:]), np.flatnonzero(stops[1:] & ~blank[1:]) + 1
+
+
 def hash_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of each text's first word (one more at the end)."""
     data, at = text_bytes(texts)
     codes = FOLDED_CODES if fold_case else BYTE_CODES
-    parts, counts, first = [], [np.zeros(1, np.int64)], 0
-    while first < len(at) - 1:
-        last = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, side="right")) - 1)
+    parts, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for first, last in slices(at):
         piece, own = data[at[first]:at[last]], at[first:last + 1] - at[first]
-        blank = np.ones(len(piece) + 1, bool)
-        blank[1:] = SPACE[piece]
-        begins = blank[:-1].copy()
-        begins[own[:-1][own[:-1] < len(piece)]] = True  # a word ends where its text ends
-        starts = np.flatnonzero(begins & ~blank[1:])
-        stops = np.ones(len(piece) + 1, bool)
-        stops[:-1] = SPACE[piece] if len(piece) else False
-        stops[own] = True
-        ends = np.flatnonzero(stops[1:] & ~blank[1:]) + 1
-        up, down = powers(len(piece) + 1)
-        sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(codes[piece] * up[:-1], out=sums[1:])
-        parts.append(mix((sums[ends] - sums[starts]) * down[starts]))
+        starts, ends = word_spans(piece, own)
+        parts.append(span_hashes(codes[piece])(starts, ends))
         counts.append(np.diff(np.searchsorted(starts, own)))
-        first = last
-    return np.concatenate(parts) if parts else np.zeros(0, np.uint64), np.cumsum(np.concatenate(counts))
+    return np.concatenate(parts), np.cumsum(np.concatenate(counts))
 
 
 def hash_windows(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +103,4 @@ def hash_windows(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.n
     n = len(words)
     room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)
     full = room >= size
-    up, down = powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(words * up[:n], out=sums[1:])
-    stop = np.minimum(np.arange(n) + size, n)
-    return mix((sums[stop] - sums[:n]) * down[:n]), full
+    return span_hashes(words)(np.arange(n), np.minimum(np.arange(n) + size, n)), full
