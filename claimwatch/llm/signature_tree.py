@@ -138,12 +138,12 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, chunk:
     checkpoint_root(docs.sparkSession)
     sets = (blocks.groupBy("block").cogroup(told.groupBy("block"))
             .applyInArrow(describe, "doc_id long, n_shingles long, same binary, tokens binary, rarest array<long>").checkpoint())
-    owners = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"))
-    firsts = sets.join(owners.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    able = sets.where("same is not null")
+    owners = able.groupBy("same").agg(F.min("doc_id").alias("first_id"), F.first("rarest").alias("rarest"))
 
-    keys = firsts.select("doc_id", F.explode("rarest").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    families = components(keys.join(hubs, "key").select(F.col("doc_id").alias("a"), "b"))
+    keys = owners.select("first_id", F.explode("rarest").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("first_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    families = components(keys.join(hubs, "key").select(F.col("first_id").alias("a"), "b"))
     parts = families.groupBy("component").agg(F.ceil(F.count("*") / chunk).cast("int").alias("parts"))
 
     part, other = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -151,16 +151,16 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, chunk:
              .select("doc_id", "component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
 
     def search(table: pa.Table) -> pa.Table:
-        tokens = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["tokens"]]
-        sizes, ids = table["n_shingles"].to_numpy(), table["doc_id"].to_numpy()
+        ids, rows = np.unique(table["doc_id"].to_numpy(), return_index=True)  # rows may repeat
+        table = table.take(rows)
+        tokens, sizes = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["tokens"]], table["n_shingles"].to_numpy()
         order = np.lexsort((ids, sizes, [x[0] for x in tokens]))  # sets with one smallest token are often alike
         first = SignatureTree([tokens[k] for k in order], sizes[order], percent).connect()
         return pa.table({"a": ids[order], "b": ids[order][first]})
 
-    links = (units.join(firsts.select("doc_id", "n_shingles", "tokens"), "doc_id")
+    links = (units.join(able.select("doc_id", "n_shingles", "tokens"), "doc_id")
              .groupBy("component", "i", "j").applyInArrow(search, "a long, b long"))
-    found = components(links)
-    classes = owners.join(found, owners.first_id == found.node, "left").select(
+    classes = owners.join(components(links), F.col("first_id") == F.col("node"), "left").select(
         "same", F.coalesce("component", "first_id").alias("component_id"))
-    return (sets.select("doc_id", "n_shingles", "same").join(classes, "same", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (able.join(classes, "same").select("doc_id", "n_shingles", "component_id")
+            .union(sets.where("same is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
