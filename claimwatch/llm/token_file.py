@@ -9,7 +9,6 @@ side, each step looking up one token of every stretch in a table.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -18,8 +17,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from claimwatch.llm.tokens import word_tokenizer
+from claimwatch.session import checkpoint_root
 
 MOST_BITS, STRETCH = 18, 256
 BLOCKS = ("part int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -90,6 +91,23 @@ class Codec:
         return out.T.reshape(-1)[:n]
 
 
+def block(part: int, before: int, docs: list[tuple[int | None, bytes]]) -> pa.RecordBatch:
+    """A block whose ids are not coded yet, only packed."""
+    counts = [len(x) // 4 for _, x in docs]
+    ids = np.frombuffer(b"".join(x for _, x in docs), np.uint32)
+    planes = np.concatenate([ids.view(np.uint8)[k::4] for k in range(4)])  # bytes of one rank lie together
+    packed = ZstdCompressor(level=1).compress(planes.tobytes())
+    return pa.RecordBatch.from_arrays([
+        pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([sum(counts)], pa.int64()),
+        pa.array([[x for x, _ in docs]], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64())),
+        pa.array([packed], pa.binary())], ["part", "before", "n_tokens", "doc_ids", "doc_tokens", "ids"])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).reshape(-1)
+
+
 def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, block_tokens: int = 1 << 18) -> None:
     """Encode documents and write their ids to a new folder, in ascending order of ``doc_id``.
 
@@ -99,53 +117,42 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2
     all ids in all documents, of which one number for each id reaches the driver.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = word_tokenizer(tokenizer), np.zeros(1 << 20, np.int64)
-        for batch in batches:
-            for first in range(0, len(batch), 500):
-                seen = Counter()
-                for text in batch["text"][first:first + 500]:
-                    seen.update((text.as_py() or "").split(" ") if not words.spaced else ())
-                    if words.spaced:
-                        np.add.at(total, np.frombuffer(words.ids(text.as_py() or ""), np.uint32), 1)
-                total[end_id] += len(batch["text"][first:first + 500])
-                if new := seen.keys() - words.known.keys():
-                    words.learn(new)
-                known = [words.known.get(x) for x in seen]
-                known = [words.encode([x])[0] if y is None else y for x, y in zip(seen, known)]
-                ids = np.frombuffer(b"".join(known), np.uint32)
-                total += np.bincount(ids, np.repeat(np.fromiter(seen.values(), np.int64), [len(x) // 4 for x in known]), len(total)).astype(np.int64)
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": ids, "n": total[ids]})
-
-    rows = (docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow())
-    ids, lengths = rows["id"].to_numpy(), code_lengths(rows["n"].to_numpy())
-    spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int64()), "bits": pa.array(lengths, pa.int64())})).coalesce(1).write.parquet(f"{path}/codes")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, codec, end = word_tokenizer(tokenizer), Codec(ids, lengths), np.uint32(end_id).tobytes()
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, end = word_tokenizer(tokenizer), np.uint32(end_id).tobytes()
         part, before, held, n_held = TaskContext.get().partitionId(), 0, [], 0
-
-        def block() -> pa.RecordBatch:
-            bits, checkpoints = codec.encode(np.frombuffer(b"".join(x for _, x in held), np.uint32))
-            return pa.RecordBatch.from_arrays([
-                pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([n_held], pa.int64()),
-                pa.array([[x for x, _ in held]], pa.list_(pa.int64())), pa.array([[len(x) // 4 for _, x in held]], pa.list_(pa.int64())),
-                pa.array([checkpoints], pa.list_(pa.int64())), pa.array([bits], pa.binary())], [x.split()[0] for x in BLOCKS.split(", ")])
-
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 held.append((doc_id, words.ids(text.as_py() or "") + end))
                 n_held += len(held[-1][1]) // 4
                 if n_held >= block_tokens:
-                    yield block()
+                    yield block(part, before, held)
                     before, held, n_held = before + n_held, [], 0
         if held:
-            yield block()
+            yield block(part, before, held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch["ids"]:
+                n = np.bincount(unpack(row.as_py()))
+                yield pa.RecordBatch.from_pydict({"id": np.flatnonzero(n), "n": n[n > 0]})
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, BLOCKS).write.parquet(f"{path}/blocks"))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(ids, lengths)
+        for batch in batches:
+            for k in range(len(batch)):
+                bits, checkpoints = codec.encode(unpack(batch["ids"][k].as_py()))
+                yield pa.RecordBatch.from_arrays([*batch.slice(k, 1).columns[:-1], pa.array([checkpoints], pa.list_(pa.int64())), pa.array([bits], pa.binary())],
+                                                 [x.split()[0] for x in BLOCKS.split(", ")])
+
+    staged = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+              .mapInArrow(stage, BLOCKS[:BLOCKS.index("checkpoints")] + "ids binary").checkpoint())
+    rows = staged.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    ids, lengths = rows["id"].to_numpy(), code_lengths(rows["n"].to_numpy())
+    codes = pa.table({"id": pa.array(ids, pa.int64()), "bits": pa.array(lengths, pa.int64())})
+    spark.createDataFrame(codes).coalesce(1).write.parquet(f"{path}/codes")
+    staged.mapInArrow(encode, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def read_token_file(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
