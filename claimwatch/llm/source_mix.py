@@ -91,7 +91,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), total_share:
                                          F.struct("doc_id", "size", "part").alias("unit"))
     settled = None
     while True:
-        level = (level.groupBy("source_key", "group").agg(F.array_sort(F.collect_list("unit")).alias("units"))
+        level = (level.repartition("source_key", "group").groupBy("source_key", "group").agg(F.array_sort(F.collect_list("unit")).alias("units"))
                  .select("source_key", "group", settle(F.col("units")).alias("state")).checkpoint())
         done = level.select("source_key", F.explode("state.done").alias("unit")).select("source_key", "unit.*")
         settled = done if settled is None else settled.union(done)
