@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,32 +17,71 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: The letter that stands for each byte in byte-level vocabularies: itself if it can be printed.
+BYTE_LETTERS = dict(zip(PLAIN, map(chr, PLAIN))) | {b: chr(256 + k) for k, b in enumerate(x for x in range(256) if x not in PLAIN)}
+
+
+class ByteLetters(dict):
+    """For ``str.translate``: the letters that stand for a character's bytes."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = letters = "".join(BYTE_LETTERS[b] for b in chr(code).encode())
+        return letters
+
+
 class WordTokenizer:
     """A ``tokenizers`` tokenizer that remembers the ids of words.
 
     Works for tokenizers that never join characters across a space: those that drop white space and
     those that put one space in front of the word after it. Gives the ids that the tokenizer gives
-    for the whole text.
+    for the whole text. A new word of Latin letters goes straight to the vocabulary's model, apart
+    from marks behind it, if a trial shows that this gives the same ids.
     """
 
-    def __init__(self, definition: str, most: int = 700_000):
+    def __init__(self, definition: str, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
+        self.model, self.letters = self.tokenizer.model, ByteLetters()
         self.spaced = self.encode(["a a"])[0] != self.encode(["a"])[0] * 2
+        self.folded = self.encode(["ABC"]) == self.encode(["abc"])
         self.known: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {"": b""}
+        trial = ["The", "of", "unenthralled", "Ünströung", "élevé", "Ñandú", "theory"]
+        self.direct = [self.letter_word(x) for x in trial] == self.encode([" " * self.spaced + x for x in trial])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, np.uint32).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def letter_word(self, word: str) -> bytes:
+        word = (" " * self.spaced + (word.lower() if self.folded else word)).translate(self.letters)
+        return array("I", [x.id for x in self.model.tokenize(word)]).tobytes()
+
     def learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > self.most:
             self.known.clear()
-        words = list(words)
-        self.known.update(zip(words, self.encode([" " + x for x in words] if self.spaced else words)))
+        others = []
+        for word in words:
+            core = word.rstrip(punctuation)
+            if not (self.direct and core.isalpha() and max(core) < "\u0250"):
+                others.append(word)
+                continue
+            ids = self.known.get(core)
+            if ids is None:
+                ids = self.known[core] = self.letter_word(core)
+            if core != word:
+                tail = word[len(core):]
+                if tail not in self.tails:
+                    self.tails[tail] = self.encode([tail])[0]
+                self.known[word] = ids + self.tails[tail]
+        self.known.update(zip(others, self.encode([" " + x for x in others] if self.spaced else others)))
+
+    def split(self, text: str) -> list[str]:
+        return (text if self.spaced else text.replace("\n", " ")).split(" ")
 
     def ids(self, text: str) -> bytes:
         """Little-endian 32-bit ids."""
-        words = text.split(" ")
+        words = self.split(text)
         first = self.encode([words.pop(0)]) if self.spaced else []
         found = list(map(self.known.get, words))
         if None in found:
