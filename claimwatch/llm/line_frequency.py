@@ -32,11 +32,6 @@ def measure_slice(piece: np.ndarray, own: np.ndarray) -> dict[str, np.ndarray]:
     covered = twice.copy()
     for k in range(1, 5):
         covered[k:] |= twice[:max(0, len(words) - k)]
-    sketch = np.zeros(docs, np.uint64)
-    some = np.flatnonzero(np.diff(bounds))
-    if len(some):
-        sketch[some] = np.minimum.reduceat(np.where(full, windows, np.uint64(2 ** 64 - 1)), bounds[some])
-
     begins = np.unique(np.concatenate([own[:-1], np.flatnonzero(piece == 10) + 1]))
     begins = begins[begins < len(piece)]
     stops = np.append(begins[1:], len(piece))
@@ -45,6 +40,14 @@ def measure_slice(piece: np.ndarray, own: np.ndarray) -> dict[str, np.ndarray]:
     at = np.append(np.searchsorted(starts, begins), len(starts))
     held = np.diff(at)
     some = held > 0
+    # The document's smallest window hash outside of the line: near copies of a document share it.
+    last, owner = np.uint64(2 ** 64 - 1), line_text[some]
+    least = np.minimum.reduceat(np.where(full, windows, last), at[:-1][some]) if some.any() else np.zeros(0, np.uint64)
+    first_least, next_least = np.full((2, docs), last)
+    np.minimum.at(first_least, owner, least)
+    own_least = least == first_least[owner]
+    np.minimum.at(next_least, owner[~own_least], least[~own_least])
+    context = np.where(own_least, next_least[owner], first_least[owner])
     salt = mix(line_text[some].astype(np.uint64) + np.uint64(1))
     exact = np.unique(spans(begins[some], stops[some]) + (stops - begins)[some].astype(np.uint64) ^ salt, return_index=True)[1]
     lines = mix(span_hashes(words)(at[:-1][some], at[1:][some]) + held[some].astype(np.uint64))
@@ -54,8 +57,9 @@ def measure_slice(piece: np.ndarray, own: np.ndarray) -> dict[str, np.ndarray]:
     return {
         "n_words": np.diff(bounds), "word_chars": per_text(~SPACE[piece] & ((piece & 0xC0) != 0x80)), "n_symbols": per_text(SYMBOLS[piece]),
         "n_dup_lines": np.bincount(line_text[some], minlength=docs) - np.bincount(line_text[some][exact], minlength=docs),
-        "n_repeat_words": np.diff(np.concatenate([[0], np.cumsum(covered)])[bounds]), "sketch": sketch.view(np.int64),
-        "line_counts": np.bincount(line_text[some][first], minlength=docs), "lines": lines[first][order].view(np.int64), "line_words": held[order]}
+        "n_repeat_words": np.diff(np.concatenate([[0], np.cumsum(covered)])[bounds]), "sketch": first_least.view(np.int64),
+        "line_counts": np.bincount(line_text[some][first], minlength=docs), "lines": lines[first][order].view(np.int64), "line_words": held[order],
+        "contexts": context[first][order].view(np.int64)}
 
 
 def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +72,8 @@ def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows["doc_id"], "host": rows["host"], **{k: own[k] for k in (*COUNTS, "sketch")},
                 "lines": pa.ListArray.from_arrays(ends, pa.array(own["lines"])),
-                "line_words": pa.ListArray.from_arrays(ends, pa.array(own["line_words"]))})
+                "line_words": pa.ListArray.from_arrays(ends, pa.array(own["line_words"])),
+                "contexts": pa.ListArray.from_arrays(ends, pa.array(own["contexts"]))})
 
 
 def judge_quality(docs: DataFrame, min_words: int = 10, repeat_percent: int = 20, min_documents: int = 10,
@@ -83,19 +88,19 @@ def judge_quality(docs: DataFrame, min_words: int = 10, repeat_percent: int = 20
 
     A line, white space evened out, is common if at least ``min_documents`` documents and the given
     share of its host's have it. Copies of one document count once: documents are told apart by
-    their smallest five-word hash, which near copies mostly share, and a line is spared if one such
-    hash stands for over a fifth of its documents. A null text counts as empty, a null source as ''.
+    their smallest five-word hash outside of the line, which near copies mostly share, and a line is
+    spared if one such hash stands for over a fifth of its documents. A null text counts as empty, a null source as ''.
     Repeated rows are judged alike. An empty table gives an empty result.
     """
-    lists = "lines array<long>, line_words array<long>"
+    lists = "lines array<long>, line_words array<long>, contexts array<long>"
     checkpoint_root(docs.sparkSession)
     rows = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "text")
             .mapInArrow(measure, f"doc_id long, host string, {', '.join(f'{k} long' for k in (*COUNTS, 'sketch'))}, {lists}")
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    lines = rows.select("row", "host", "sketch", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
-        "row", "host", "sketch", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    lines = rows.select("row", "host", F.explode(F.arrays_zip("lines", "line_words", "contexts")).alias("line")).select(
+        "row", "host", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"), F.col("line.contexts").alias("context"))
     hosts = rows.groupBy("host").agg(F.approx_count_distinct("sketch").alias("documents"))
-    common = (lines.groupBy("host", "line", "sketch").agg(F.count("*").alias("n"))
+    common = (lines.groupBy("host", "line", "context").agg(F.count("*").alias("n"))
               .groupBy("host", "line").agg(F.count("*").alias("different"), F.max("n").alias("most"), F.sum("n").alias("n"))
               .where((F.col("different") >= min_documents) & (5 * F.col("most") <= F.col("n")))
               .join(hosts, "host").where(F.col("different") >= share * F.col("documents")).select("host", "line"))
