@@ -184,7 +184,7 @@ def alert_worklist(alerts: DataFrame, registry: DataFrame, providers: DataFrame,
             .join(providers.select("provider_id", "provider_name"), "provider_id", "left")
             .join(patients.select("patient_id", "patient_age"), "patient_id", "left"))
     sev = F.upper(F.trim(F.col("severity")))
-    sev_rank = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), sev),
+    sev_rank = F.coalesce(F.nullif(F.array_position(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), sev), F.lit(0)),
                           F.lit(len(SEVERITY_ORDER) + 1))
     out = ranked(rows.withColumn("_sev", sev_rank),
                  [F.col("_sev").asc(), F.col("fraud_score").desc_nulls_last(), F.col("alert_timestamp").asc(),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwatch.operators import messages as M
-from claimwatch.session import run_dir
+from claimwatch.session import dataset_tag, run_dir
 from claimwatch.sources.sinks import write_claims, write_errors, write_partitions
 from claimwatch.sources.tables import read_messages, read_table
 
@@ -71,7 +71,7 @@ def backfill_history(spark: SparkSession, root: str, claims_path: str | None = N
     """
     rows = M.backfill_rows(read_messages(spark, root))
     path = claims_path or f"{run_dir(spark, root, 'backfill')}/claims"
-    write_claims(rows, path, "backfill")
+    write_claims(rows, path, f"backfill-{dataset_tag(root)}")
     return rows.select("message_id", "claim_id", "claim_amount", "days_to_submission", "processing_timestamp",
                        "fraud_risk_score", "high_risk_flag", "synthetic_label_is_fraud")
 
@@ -81,7 +81,7 @@ def backfill_count(spark: SparkSession, root: str, claims_path: str) -> int:
     from pyspark.sql import Observation
     obs = Observation("backfill")
     rows = M.backfill_rows(read_messages(spark, root)).observe(obs, F.count(F.lit(1)).alias("rows_written"))
-    write_claims(rows, claims_path, "backfill")
+    write_claims(rows, claims_path, f"backfill-{dataset_tag(root)}")
     return int(obs.get["rows_written"])
 
 

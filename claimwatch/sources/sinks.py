@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwatch.schemas import CLAIM_ERRORS, FACT_COLUMNS
+from claimwatch.sources.tables import read_if_exists
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -15,9 +16,10 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: s
 
     Re-running the same write (a replayed micro-batch or batch job) replaces its own partitions
     and leaves every other partition alone, which makes the write idempotent. Rows are clustered
-    by the partition columns first so each task writes few files.
+    by the partition columns first so each task writes few files;
+    a large partition, such as a whole micro-batch, is split over many tasks.
     """
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).format(fmt).save(path))
 
 
@@ -58,10 +60,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.json(f"{self.root}/_commits")
-        except Exception:
-            return None
+        return read_if_exists(lambda: self.spark.read.json(f"{self.root}/_commits"))
 
     def current(self) -> dict:
         commits = self._commits()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwatch.schemas import TABLES
@@ -41,3 +44,13 @@ def read_messages(spark: SparkSession, root: str, streaming: bool = False) -> Da
     if streaming:
         return read_table_stream(spark, root, "claim_messages")
     return read_table(spark, root, "claim_messages")
+
+
+def read_if_exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None if its path does not exist or has no data yet; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

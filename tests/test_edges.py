@@ -151,3 +151,25 @@ def test_insert_job_publishes_consistent_snapshot(spark, odd, tmp_path):
     # A second run refuses every claim it inserted before.
     again = insert_operational_claims(spark, odd, store=store)
     assert again.where("accepted").count() == 0
+
+
+def test_unknown_severity_comes_last(spark, sf001):
+    """An alert with a made-up severity ranks behind every known one."""
+    from claimwatch.operators.operational import alert_worklist
+    from claimwatch.sources.tables import read_table
+
+    alerts = read_table(spark, sf001, "fraud_alerts").where("not coalesce(investigated, false)").limit(20)
+    odd = alerts.orderBy("alert_id").limit(1).selectExpr(*[f"'URGENT' as {c}" if c == "severity" else c for c in alerts.columns])
+    tables = [read_table(spark, sf001, t) for t in ("claim_registry", "providers", "patients")]
+    rows = alert_worklist(alerts.union(odd), *tables).orderBy("priority").collect()
+    assert rows[-1].severity == "URGENT"
+
+
+def test_only_missing_data_reads_as_none(spark, tmp_path):
+    import pytest
+
+    from claimwatch.sources.tables import read_if_exists
+
+    assert read_if_exists(lambda: spark.read.parquet(str(tmp_path / "none"))) is None
+    with pytest.raises(Exception):
+        read_if_exists(lambda: spark.read.format("no_such_format").load(str(tmp_path)))
