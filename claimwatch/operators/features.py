@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwatch.functions import columns as C
@@ -88,12 +88,17 @@ def _fraction(test_size: float) -> tuple[int, int]:
     return f.numerator, f.denominator
 
 
+def exact(n) -> Column:
+    """A long as a decimal, so that products of row counts neither overflow nor lose digits."""
+    return n.cast("decimal(19,0)")
+
+
 def test_count(n, test_size: float = 0.2):
     """ceil(test_size * n) in exact integer arithmetic (an int or a long column)."""
     num, den = _fraction(test_size)
     if isinstance(n, int):
         return -(-n * num // den)
-    return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long")
+    return F.call_function("div", exact(n) * F.lit(num) + F.lit(den - 1), F.lit(den))
 
 
 def split_quotas(n0, n1, test_size: float = 0.2):
@@ -114,9 +119,10 @@ def split_quotas(n0, n1, test_size: float = 0.2):
             else:
                 t0 += 1
         return t0, t1
-    t0 = F.floor(t * n0 / n).cast("long")
-    t1 = F.floor(t * n1 / n).cast("long")
-    r0, r1 = F.pmod(t * n0, n), F.pmod(t * n1, n)
+    n = F.nullif(n, F.lit(0))
+    p0, p1 = exact(t) * exact(n0), exact(t) * exact(n1)
+    t0, t1 = (F.coalesce(F.call_function("div", p, exact(n)), F.lit(0)) for p in (p0, p1))
+    r0, r1 = p0 % exact(n), p1 % exact(n)
     left = t - t0 - t1
     return (t0 + F.when((left > 0) & (r1 < r0), 1).otherwise(0),
             t1 + F.when((left > 0) & (r1 >= r0), 1).otherwise(0))

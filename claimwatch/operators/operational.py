@@ -226,6 +226,7 @@ def procedure_rows(claims: DataFrame) -> DataFrame:
 LENGTH_LIMITS = {"claim_id": 36, "patient_id": 20, "provider_id": 20, "billing_npi": 20,
                  "claim_status": 20, "provider_region": 10, "patient_gender": 1, "place_of_service": 50}
 REQUIRED_VALUES = ["patient_id", "provider_id", "claim_amount"]
+CODE_ARRAYS = ["diagnosis_codes", "procedure_codes"]
 
 
 def insert_claims(candidates: DataFrame, registry: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -233,8 +234,9 @@ def insert_claims(candidates: DataFrame, registry: DataFrame, as_of=DEFAULT_AS_O
 
     The claim's candidates are its rows with the earliest processing_timestamp (nulls last).
     reason, first match: exists (key already stored), null_required (every candidate lacks a
-    required value), too_long (every candidate exceeds a length limit), else null = accepted.
-    Returns one row per claim with the chosen row in ``row`` (the registry layout).
+    required value), too_long (every complete candidate exceeds a length limit), else null =
+    accepted. Returns one row per claim with the chosen candidate, whole, in ``row``: the registry
+    layout and the candidate's own code arrays.
 
     One aggregate does it: the minimum of struct(time key, flag) is the earliest candidate with
     the smallest flag, so the flag there is true only when every candidate has it.
@@ -248,16 +250,16 @@ def insert_claims(candidates: DataFrame, registry: DataFrame, as_of=DEFAULT_AS_O
                               F.coalesce(F.col("high_risk_flag"), F.lit(False)).alias("high_risk_flag")
                               if c == "high_risk_flag" else
                               now.alias("last_updated") if c == "last_updated" else F.col(c)
-                              for c in REGISTRY_COLUMNS])
+                              for c in [*REGISTRY_COLUMNS, *CODE_ARRAYS]])
     bad = null_req | too_long
     decided = candidates.groupBy("claim_id").agg(
         F.min(F.struct(*tkey, null_req.alias("f"))).alias("_nr"),
-        F.min(F.struct(*tkey, too_long.alias("f"))).alias("_tl"),
-        F.min_by(registry_row, F.struct(*tkey, bad.alias("b"), C.row_hash(*REGISTRY_COLUMNS[:-1]).alias("h"))).alias("row"))
+        F.min(F.struct(*tkey, bad.alias("f"))).alias("_bad"),
+        F.min_by(registry_row, F.struct(*tkey, bad.alias("b"), C.row_hash(*REGISTRY_COLUMNS[:-1], *CODE_ARRAYS).alias("h"))).alias("row"))
     exists = registry.select("claim_id").distinct().withColumn("_exists", F.lit(True))
     out = decided.join(exists, "claim_id", "left")
     reason = (F.when(F.col("_exists").isNotNull(), "exists")
-              .when(F.col("_nr.f"), "null_required").when(F.col("_tl.f"), "too_long"))
+              .when(F.col("_nr.f"), "null_required").when(F.col("_bad.f"), "too_long"))
     return out.select("claim_id", reason.isNull().alias("accepted"), reason.alias("reason"),
                       F.when(reason.isNull(), now).alias("last_updated"), "row")
 
@@ -270,11 +272,3 @@ def delete_claims(deletions: DataFrame, registry: DataFrame, alerts: DataFrame)
     return (wanted.join(found, "claim_id", "left").join(kept, "claim_id", "left")
             .select("claim_id", F.coalesce("found", F.lit(False)).alias("found"),
                     F.coalesce("alerts_kept", F.lit(0)).cast("long").alias("alerts_kept")))
-
-
-def written_rows(candidates: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Fact rows of accepted claims that share the accepted write's processing time (null-safe),
-    i.e. the rows whose code arrays go into the child tables."""
-    keys = accepted.select(F.col("claim_id").alias("_a_id"), F.col("processing_timestamp").alias("_a_ts"))
-    cond = (candidates["claim_id"] == keys["_a_id"]) & candidates["processing_timestamp"].eqNullSafe(keys["_a_ts"])
-    return candidates.join(keys, cond, "left_semi")

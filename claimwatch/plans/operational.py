@@ -166,13 +166,12 @@ def insert_operational_claims(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     path = f"{store.root}/_insert_decisions/v={store.version() + 1}"
     decided.write.mode("overwrite").parquet(path)
     decisions = spark.read.parquet(path)
-    accepted = decisions.where(F.col("accepted")).select("row.*").select(*REGISTRY_COLUMNS)
-    new_facts = O.written_rows(facts, accepted)
+    accepted = decisions.where(F.col("accepted")).select("row.*")
     diag_old = store.read("diagnosis_codes")
     proc_old = store.read("procedure_codes")
-    diag_new, proc_new = O.diagnosis_rows(new_facts), O.procedure_rows(new_facts)
+    diag_new, proc_new = O.diagnosis_rows(accepted), O.procedure_rows(accepted)
     store.commit({
-        "claim_registry": registry.select(*REGISTRY_COLUMNS).unionByName(accepted),
+        "claim_registry": registry.select(*REGISTRY_COLUMNS).unionByName(accepted.select(*REGISTRY_COLUMNS)),
         "diagnosis_codes": diag_new if diag_old is None else diag_old.unionByName(diag_new),
         "procedure_codes": proc_new if proc_old is None else proc_old.unionByName(proc_new),
     })

@@ -145,11 +145,12 @@ def capped_sample(spark: SparkSession, root: str, n: int = 10_000) -> DataFrame:
 
 def dedup_claims(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per claim (its earliest write) with its copy count; writes the deduplicated table."""
-    deduped = R.dedup_claims(facts(spark, root))
+    claims = facts(spark, root)
     path = out or run_dir(spark, root, "claims_deduplicated")
-    deduped.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select("claim_id", "processing_timestamp", "claim_status", "claim_amount", "copies")
+    R.dedup_claims(claims).drop("copies").write.mode("overwrite").parquet(path)
+    copies = claims.groupBy("claim_id").agg(F.count("*").alias("copies"))
+    return (spark.read.parquet(path).select("claim_id", "processing_timestamp", "claim_status", "claim_amount")
+            .join(copies, "claim_id"))
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -74,6 +74,11 @@ SCORING_REQUESTS = _struct(
 )
 CLAIM_DELETIONS = _struct(("claim_id", S), ("requested_at", TS), ("requested_by", S), ("reason", S))
 
+PAPER_CLAIMS = _struct(
+    ("claim_id", S), ("patient_id", S), ("provider_id", S), ("procedure_codes", CODES),
+    ("service_date", DATE), ("claim_amount", D), ("received_at", TS),
+)
+
 DIAGNOSIS_ROWS = _struct(("claim_id", S), ("code_sequence", L), ("diagnosis_code", S))
 PROCEDURE_ROWS = _struct(("claim_id", S), ("code_sequence", L), ("procedure_code", S))
 
@@ -88,6 +93,7 @@ TABLES = {
     "alert_updates": ALERT_UPDATES,
     "scoring_requests": SCORING_REQUESTS,
     "claim_deletions": CLAIM_DELETIONS,
+    "paper_claims": PAPER_CLAIMS,
     "diagnosis_codes": DIAGNOSIS_ROWS,
     "procedure_codes": PROCEDURE_ROWS,
 }

@@ -67,7 +67,7 @@ class SnapshotStore:
         if commits is None or "version" not in commits.columns:
             return {}
         row = commits.orderBy(F.col("version").desc()).first()
-        return {k: v for k, v in row.asDict().items() if k not in ("version", "committed_at") and v}
+        return {k: v for k, v in row.asDict().items() if k not in ("version", "committed_at", "batch") and v}
 
     def version(self) -> int:
         commits = self._commits()
@@ -81,7 +81,15 @@ class SnapshotStore:
             return default
         return self.spark.read.parquet(path)
 
-    def commit(self, tables: dict[str, DataFrame]) -> int:
+    def last_batch(self) -> int:
+        """The newest micro-batch that was committed, or -1."""
+        commits = self._commits()
+        if commits is None or "batch" not in commits.columns:
+            return -1
+        last = commits.agg(F.max("batch")).first()[0]
+        return -1 if last is None else int(last)
+
+    def commit(self, tables: dict[str, DataFrame], batch: int | None = None) -> int:
         version = self.version() + 1
         record = dict(self.current())
         for name, df in tables.items():
@@ -89,6 +97,8 @@ class SnapshotStore:
             df.write.mode("overwrite").parquet(path)
             record[name] = path
         record["version"] = version
+        if batch is not None:
+            record["batch"] = batch
         record["committed_at"] = dt.datetime.now(dt.timezone.utc).isoformat()
         self.spark.createDataFrame([record]).coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         return version

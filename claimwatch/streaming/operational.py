@@ -14,7 +14,7 @@ from claimwatch.sources.sinks import SnapshotStore
 from claimwatch.sources.tables import read_table, read_table_stream
 from claimwatch.streaming.sinks import append_batch, run_to_completion, try_read
 
-ALERT_OUTPUT = ["alert_id", "claim_id", "fraud_score", "alert_type", "severity", "investigated"]
+ALERT_OUTPUT = "alert_id string, claim_id string, fraud_score double, alert_type string, severity string, investigated boolean"
 
 
 def model_alerts(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -51,29 +51,30 @@ def score_stream_alerts(spark: SparkSession, root: str, out: str | None = None)
     q = (stream.writeStream.foreachBatch(lambda df, bid: alert_micro_batch(df, bid, model, f"{out}/alerts"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     run_to_completion(q)
-    return spark.read.parquet(f"{out}/alerts").select(*ALERT_OUTPUT)
+    return spark.read.schema(ALERT_OUTPUT).parquet(f"{out}/alerts")  # declared, as there may be no alert at all
 
 
 def sync_micro_batch(batch: DataFrame, batch_id: int, store: SnapshotStore, base: dict, log_path: str) -> None:
     """Insert a batch of stored claims into the registry, add their code rows and refresh the
-    provider and patient counters, all published under one commit."""
-    spark = batch.sparkSession
+    provider and patient counters, all published under one commit. A batch that was committed
+    before is skipped, so a replay leaves its decisions as they were."""
+    if batch_id <= store.last_batch():
+        return
     registry = store.read("claim_registry", base["claim_registry"])
     decided = O.insert_claims(batch, registry).persist()
     try:
         append_batch(decided.select("claim_id", "accepted", "reason", "last_updated"), log_path, batch_id)
-        accepted = decided.where(F.col("accepted")).select("row.*").select(*REGISTRY_COLUMNS)
-        new_rows = O.written_rows(batch, accepted)
-        new_registry = registry.select(*REGISTRY_COLUMNS).unionByName(accepted)
+        accepted = decided.where(F.col("accepted")).select("row.*")
+        new_registry = registry.select(*REGISTRY_COLUMNS).unionByName(accepted.select(*REGISTRY_COLUMNS))
         diag_old, proc_old = store.read("diagnosis_codes"), store.read("procedure_codes")
-        diag, proc = O.diagnosis_rows(new_rows), O.procedure_rows(new_rows)
+        diag, proc = O.diagnosis_rows(accepted), O.procedure_rows(accepted)
         store.commit({
             "claim_registry": new_registry,
             "diagnosis_codes": diag if diag_old is None else diag_old.unionByName(diag),
             "procedure_codes": proc if proc_old is None else proc_old.unionByName(proc),
             "providers": O.provider_rollup(base["providers"], new_registry),
             "patients": O.patient_rollup(base["patients"], new_registry),
-        })
+        }, batch_id)
     finally:
         decided.unpersist()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ["claim_messages", "claim_facts", "claim_errors", "claim_registry", "providers", "patients",
-          "fraud_alerts", "alert_updates", "scoring_requests", "claim_deletions"]
+          "fraud_alerts", "alert_updates", "scoring_requests", "claim_deletions", "paper_claims"]
 
 
 def _norm(v):

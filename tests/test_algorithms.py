@@ -40,6 +40,15 @@ def test_split_quotas_published_example():
     assert FE.test_count(47492) == 9499
 
 
+def test_split_quotas_of_columns_equal_integers(spark):
+    rnd = random.Random(5)
+    sizes = [(0, 0), (0, 7), (10 ** 12, 10 ** 12 - 1)] + [(rnd.randrange(10 ** rnd.randint(1, 12)), rnd.randrange(10 ** rnd.randint(1, 12))) for _ in range(500)]
+    df = spark.createDataFrame(sizes, "n0 long, n1 long")
+    t0, t1 = FE.split_quotas(F.col("n0"), F.col("n1"))
+    for r in df.select("n0", "n1", t0.alias("t0"), t1.alias("t1")).collect():
+        assert (r.t0, r.t1) == FE.split_quotas(r.n0, r.n1)
+
+
 def test_stratified_split_exact_and_repeatable(spark, sf001):
     from claimwatch.sources.tables import read_table
     rows = FE.training_set(read_table(spark, sf001, "claim_facts"))

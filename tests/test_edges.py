@@ -62,8 +62,10 @@ def test_insert_reasons(spark):
         dict(claim_id="long", patient_id="p", provider_id="v", claim_amount=1.0, patient_gender="MF", processing_timestamp=t1),
         dict(claim_id="ok", patient_id="p", provider_id="v", claim_amount=1.0, processing_timestamp=t1),
         dict(claim_id="ok", patient_id="p", provider_id="v", claim_amount=1.0, processing_timestamp=t1),
-        dict(claim_id="mixed", patient_id=None, provider_id="v", claim_amount=1.0, processing_timestamp=t1),
-        dict(claim_id="mixed", patient_id="p", provider_id="v", claim_amount=2.0, processing_timestamp=t1),
+        dict(claim_id="mixed", patient_id=None, provider_id="v", claim_amount=1.0, processing_timestamp=t1, diagnosis_codes=["A"]),
+        dict(claim_id="bad", patient_id=None, provider_id="v", claim_amount=1.0, processing_timestamp=t1),
+        dict(claim_id="bad", patient_id="p", provider_id="v", claim_amount=1.0, patient_gender="MF", processing_timestamp=t1),
+        dict(claim_id="mixed", patient_id="p", provider_id="v", claim_amount=2.0, processing_timestamp=t1, diagnosis_codes=["B"]),
     ])
     registry = _registry(spark, [dict(claim_id="old", patient_id="p", provider_id="v", claim_amount=1.0,
                                       last_updated=t1)])
@@ -72,7 +74,8 @@ def test_insert_reasons(spark):
     assert got["nul"].reason == "null_required"  # later valid write is never inserted
     assert got["long"].reason == "too_long"
     assert got["ok"].accepted and got["ok"].row.fraud_risk_score == 0.0 and got["ok"].row.high_risk_flag is False
-    assert got["mixed"].accepted and got["mixed"].row.claim_amount == 2.0
+    assert got["mixed"].accepted and got["mixed"].row.claim_amount == 2.0 and got["mixed"].row.diagnosis_codes == ["B"]
+    assert got["bad"].reason == "too_long"  # the complete one is too long
 
 
 def test_resolve_alerts_latest_update(spark):

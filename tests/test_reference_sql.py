@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimwatch.plans import drift, evaluation, modeling, operational, warehouse
+from claimwatch.plans import drift, evaluation, modeling, monitoring, operational, warehouse
 from tests.helpers import duck_rows, same_rows, spark_rows
 
 PAIRS = [
@@ -45,6 +45,10 @@ PAIRS = [
     (evaluation.rule_threshold_report, evaluation.RULE_THRESHOLD_REPORT_SQL),
     (drift.drift_windows, drift.DRIFT_WINDOWS_SQL),
     (modeling.serving_features, modeling.SERVING_FEATURES_SQL),
+    (monitoring.ingest_latency_daily, monitoring.INGEST_LATENCY_DAILY_SQL),
+    (monitoring.provider_anomaly_weekly, monitoring.PROVIDER_ANOMALY_WEEKLY_SQL),
+    (monitoring.false_positive_trends, monitoring.FALSE_POSITIVE_TRENDS_SQL),
+    (monitoring.duplicate_billing_pairs, monitoring.DUPLICATE_BILLING_PAIRS_SQL),
 ]
 
 

@@ -80,3 +80,30 @@ def test_streaming_aggregates_equal_whole_table(spark, tmp_path):
     assert em.agg(F.sum("claims")).first()[0] == facts.where(F.col("processing_timestamp").isNotNull()).count()
     assert em.agg(F.sum("errors")).first()[0] == errors.where(F.col("error_timestamp").isNotNull()).count()
     assert em.where(F.col("warning") != (F.col("error_pct") > 5.0)).count() == 0
+
+
+def test_replayed_store_batch_changes_nothing(spark, odd, tmp_path):
+    from claimwatch.sources.sinks import SnapshotStore
+    from claimwatch.streaming.operational import sync_micro_batch
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    base = {name: read_table(spark, odd, name) for name in ("claim_registry", "providers", "patients")}
+    facts, log = read_table(spark, odd, "claim_facts"), str(tmp_path / "log")
+    accepted = lambda: spark.read.parquet(log).where("accepted").count()
+    sync_micro_batch(facts, 0, store, base, log)
+    once = accepted(), store.version()
+    sync_micro_batch(facts, 0, store, base, log)
+    assert once == (accepted(), store.version()) and once[0] > 0
+
+
+def test_claim_dated_ahead_costs_no_other_claim(spark, tmp_path):
+    """Messages made up for the test: the first claim says that it was ingested in 2030."""
+    import datetime as dt
+    import json
+    inbox, out = str(tmp_path / "claim_messages.parquet"), str(tmp_path / "out")
+    for i, stamp in enumerate(["2030-01-01T00:00:00Z", "2026-07-01T00:01:00Z", "2026-07-01T00:02:00Z"]):
+        claim = dict(claim_id=f"c{i}", patient_id="p", provider_id="v", claim_amount=1, service_date="2026-06-01",
+                     submission_date="2026-06-02", claim_status="PAID", ingest_ts=stamp)
+        row = (i, dt.datetime(2026, 7, 1, 0, i), bytearray(json.dumps(claim).encode()))
+        spark.createDataFrame([row], "message_id long, publish_time timestamp, payload binary").write.mode("append").parquet(inbox)
+        got = SI.stream_dedup_claims(spark, str(tmp_path), out)
+    assert {r.claim_id for r in got.collect()} == {"c0", "c1", "c2"}
