@@ -272,3 +272,13 @@ def delete_claims(deletions: DataFrame, registry: DataFrame, alerts: DataFrame)
     return (wanted.join(found, "claim_id", "left").join(kept, "claim_id", "left")
             .select("claim_id", F.coalesce("found", F.lit(False)).alias("found"),
                     F.coalesce("alerts_kept", F.lit(0)).cast("long").alias("alerts_kept")))
+
+
+def store_summary(registry: DataFrame, alerts: DataFrame, before: DataFrame) -> DataFrame:
+    """Each registered claim: whether ``before`` lacked it, and how many alerts it has, in all and open."""
+    counts = alerts.groupBy("claim_id").agg(F.count("*").alias("alerts"),
+                                            F.count_if(~F.coalesce("investigated", F.lit(False))).alias("open_alerts"))
+    known = before.select("claim_id").distinct().withColumn("_known", F.lit(True))
+    return (registry.select("claim_id").distinct().join(known, "claim_id", "left").join(counts, "claim_id", "left")
+            .select("claim_id", F.col("_known").isNull().alias("added"),
+                    F.coalesce("alerts", F.lit(0)).alias("alerts"), F.coalesce("open_alerts", F.lit(0)).alias("open_alerts")))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwatch.functions import columns as C
-from claimwatch.functions.time import DEFAULT_AS_OF
+from claimwatch.functions.time import DEFAULT_AS_OF, ts_lit
+from claimwatch.operators import drift as DR
 from claimwatch.operators import features as FE
 from claimwatch.operators import metrics as MT
 from claimwatch.operators import training as TR
@@ -198,6 +199,20 @@ def rescore_claims(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(path).select("claim_id", "processing_timestamp", "model_score", "risk_level")
 
 
+def model_score_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether the live model scores recent claims unlike those of the baseline period.
+
+    The result is also appended to the ``score_drift_log`` table with the model's version.
+    """
+    version, model = live_model(spark, root)
+    tagged = DR.tag_periods(read_table(spark, root, "claim_facts"), as_of).drop(*C.FLAG_FEATURES)
+    found = DR.score_drift(TR.score_serving(model, tagged, "score"))
+    row = spark.createDataFrame(found.collect(), found.schema)  # one row; the model scores the claims once
+    (row.select(ts_lit(as_of).alias("as_of"), F.lit(version).alias("model_version"), "*").coalesce(1)
+     .write.mode("append").parquet(shared_dir(spark, root, "score_drift_log")))
+    return row
+
+
 def serving_features(spark: SparkSession, root: str) -> DataFrame:
     """Scoring requests as the model's seven features, absent numbers zero."""
     return FE.serving_features(read_table(spark, root, "scoring_requests"))
@@ -213,27 +228,30 @@ def smote_oversample(spark: SparkSession, root: str, seed: int = 42) -> DataFram
     return smote(feats, C.FEATURES, "is_fraud", 5, seed)
 
 
-def retrain_if_needed(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def retrain_if_needed(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, params: TR.ForestParams | None = None) -> DataFrame:
     """The daily retraining job: decide, gate on readiness, train a new version, validate it
-    and promote it only if it passes. One row records the decision."""
-    from claimwatch.operators import drift as DR
+    and promote it only if it passes. One row records the decision; it is also appended, with its
+    time and the new version, to the ``retrain_log`` table beside the models."""
     from claimwatch.operators import reports as R
     claims = read_table(spark, root, "claim_facts")
     decision = DR.retrain_decision(claims, as_of).first()
     retrain, reason = bool(decision["retrain"]), decision["reason"]
-    ready = trained = promoted = None
+    ready = trained = promoted = version = None
     if retrain:
         ready = bool(R.training_readiness(claims, as_of).first()["ready"])
         trained = False
         promoted = False
         if ready:
-            run, verdict = train_and_promote(spark, root)
+            run, verdict = train_and_promote(spark, root, params)
             trained = True
-            promoted = bool(verdict.first()["passed"])
+            promoted, version = bool(verdict.first()["passed"]), run.version
     else:
         trained, promoted = False, False
-    row = [(retrain, reason, ready, trained, promoted)]
-    return spark.createDataFrame(row, "retrain boolean, reason string, ready boolean, trained boolean, promoted boolean")
+    row = spark.createDataFrame([(retrain, reason, ready, trained, promoted)],
+                                "retrain boolean, reason string, ready boolean, trained boolean, promoted boolean")
+    (row.select(ts_lit(as_of).alias("run_at"), "*", F.lit(version).cast("int").alias("version"))
+     .coalesce(1).write.mode("append").parquet(shared_dir(spark, root, "retrain_log")))
+    return row
 
 
 # Reference SQL (DuckDB) for the serving features.

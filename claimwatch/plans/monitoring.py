@@ -104,6 +104,30 @@ def duplicate_billing_pairs(spark: SparkSession, root: str, days: int = 3) -> Da
                     F.coalesce("_one", "_two", F.lit(False)).alias("alerted")))
 
 
+def patient_overuse(spark: SparkSession, root: str, days: int = 30, limit: float = 3.0) -> DataFrame:
+    """Each patient's busiest thirty days of claims, flagging those far above other patients.
+
+    Claims are counted by day first, so a patient's window holds days, however many claims there are.
+    """
+    checkpoint_root(spark)
+    rows = read_table(spark, root, "claim_facts").where("patient_id is not null and claim_id is not null")
+    claims = (rows.groupBy("patient_id", "claim_id").agg(F.min(F.unix_date(F.to_date("service_date"))).alias("day"))
+              .where("day is not null"))
+    daily = claims.groupBy("patient_id", "day").agg(F.count("*").alias("n"))
+    period = Window.partitionBy("patient_id").orderBy("day").rangeBetween(0, days - 1)
+    peaks = (daily.select("patient_id", "day", F.sum("n").over(period).alias("n")).groupBy("patient_id")
+             .agg(F.min(F.struct((-F.col("n")).alias("minus"), "day")).alias("p"))
+             .select("patient_id", (-F.col("p.minus")).alias("peak_claims"), F.col("p.day").alias("start")).checkpoint())
+    inside = (claims.join(peaks, "patient_id").where(F.col("day").between(F.col("start"), F.col("start") + days - 1))
+              .select("patient_id", "claim_id"))
+    providers = (rows.select("patient_id", "claim_id", "provider_id").distinct().join(inside, ["patient_id", "claim_id"])
+                 .groupBy("patient_id").agg(F.count_distinct("provider_id").alias("providers")))
+    usual = peaks.agg((F.avg("peak_claims") + limit * F.stddev_samp("peak_claims")).alias("most")).scalar()
+    return peaks.join(providers, "patient_id").select(
+        "patient_id", "peak_claims", F.date_from_unix_date("start").alias("peak_start"), "providers",
+        F.coalesce(F.col("peak_claims") > usual, F.lit(False)).alias("overuse"))
+
+
 INGEST_LATENCY_DAILY_SQL = """
 WITH stored AS (SELECT claim_id, min(processing_timestamp) AS p FROM claim_facts GROUP BY 1),
 entered AS (SELECT s.claim_id, s.p, min(f.ingest_ts) AS i FROM stored s
@@ -155,3 +179,17 @@ FROM services a JOIN services b ON a.patient_id = b.patient_id AND a.provider_id
   AND a.claim_id < b.claim_id AND abs(a.service_date - b.service_date) <= 3
 GROUP BY ALL
 """
+
+PATIENT_OVERUSE_SQL = """
+WITH claims AS (
+  SELECT patient_id, claim_id, min(CAST(service_date AS DATE)) AS day, list(DISTINCT provider_id) AS providers
+  FROM claim_facts WHERE patient_id IS NOT NULL AND claim_id IS NOT NULL GROUP BY ALL HAVING day IS NOT NULL),
+periods AS (
+  SELECT a.patient_id, a.day, count(DISTINCT b.claim_id) AS n, flatten(list(b.providers)) AS providers
+  FROM (SELECT DISTINCT patient_id, day FROM claims) a
+  JOIN claims b ON b.patient_id = a.patient_id AND b.day BETWEEN a.day AND a.day + 29 GROUP BY ALL),
+peaks AS (SELECT * FROM periods QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY n DESC, day) = 1)
+SELECT patient_id, n AS peak_claims, day AS peak_start, len(list_distinct(providers)) AS providers,
+       coalesce(n > avg(n) OVER () + 3 * stddev_samp(n) OVER (), false) AS overuse
+FROM peaks
+"""

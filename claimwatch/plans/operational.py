@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimwatch.functions.time import DEFAULT_AS_OF
 from claimwatch.operators import operational as O
 from claimwatch.schemas import ALERT_COLUMNS, REGISTRY_COLUMNS
-from claimwatch.session import run_dir
+from claimwatch.session import run_dir, shared_dir
 from claimwatch.sources.sinks import SnapshotStore
 from claimwatch.sources.tables import read_table
 
@@ -22,14 +22,18 @@ def claim_lookup(spark: SparkSession, root: str) -> DataFrame:
     return O.claim_lookup(_t(spark, root, "claim_registry"), _t(spark, root, "fraud_alerts"))
 
 
-def patient_history(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
-    """Each patient's most recent claims."""
-    return O.patient_history(_t(spark, root, "claim_registry"), limit)
+def patient_history(spark: SparkSession, root: str, limit: int = 100, ids: list[str] | None = None,
+                    store: SnapshotStore | None = None) -> DataFrame:
+    """The most recent claims of each patient, or of those in ``ids``, as given or as now in ``store``."""
+    registry = _t(spark, root, "claim_registry") if store is None else store.read("claim_registry")
+    return O.patient_history(registry if ids is None else registry.where(F.col("patient_id").isin(ids)), limit)
 
 
-def provider_history(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
-    """Each provider's newest claims."""
-    return O.provider_history(_t(spark, root, "claim_registry"), limit)
+def provider_history(spark: SparkSession, root: str, limit: int = 100, ids: list[str] | None = None,
+                     store: SnapshotStore | None = None) -> DataFrame:
+    """The newest claims of each provider, or of those in ``ids``, as given or as now in ``store``."""
+    registry = _t(spark, root, "claim_registry") if store is None else store.read("claim_registry")
+    return O.provider_history(registry if ids is None else registry.where(F.col("provider_id").isin(ids)), limit)
 
 
 def claims_by_status(spark: SparkSession, root: str, status: str = "DENIED", limit: int = 100) -> DataFrame:
@@ -87,17 +91,26 @@ def _store(spark, root, job) -> SnapshotStore:
     return SnapshotStore(spark, run_dir(spark, root, job))
 
 
+def operational_store(spark: SparkSession, root: str) -> SnapshotStore:
+    """The lasting store of the tables in ``root``, which every job and lookup may share.
+
+    It starts with the given registry and alerts; code rows come with the claims inserted later.
+    """
+    store = SnapshotStore(spark, shared_dir(spark, root, "operational_store"))
+    store.start({"claim_registry": _t(spark, root, "claim_registry"), "fraud_alerts": _t(spark, root, "fraud_alerts")})
+    return store
+
+
 def create_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: SnapshotStore | None = None) -> DataFrame:
     """Open a HIGH_RISK_SCORE alert for each flagged claim without one and append them to the
-    alerts table. Running again finds the new alerts and adds nothing."""
+    alerts table. Running again on the same store finds the new alerts and adds nothing."""
     store = store or _store(spark, root, "alerts_store")
-    alerts = store.read("fraud_alerts", _t(spark, root, "fraud_alerts"))
-    new = O.create_alerts(_t(spark, root, "claim_registry"), alerts, as_of)
-    new_path = f"{store.root}/_new_alerts/v={store.version() + 1}"
-    new.write.mode("overwrite").parquet(new_path)
-    written = spark.read.parquet(new_path)
-    store.commit({"fraud_alerts": alerts.select(*ALERT_COLUMNS).unionByName(written.select(*ALERT_COLUMNS))})
-    return written
+    store.start({"fraud_alerts": _t(spark, root, "fraud_alerts")})
+    registry = store.read("claim_registry", _t(spark, root, "claim_registry"))
+    new = store.report("new_alerts", O.create_alerts(registry, store.read("fraud_alerts"), as_of))
+    if not new.isEmpty():
+        store.commit({}, appends={"fraud_alerts": new.select(*ALERT_COLUMNS)})
+    return new
 
 
 def resolve_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: SnapshotStore | None = None) -> DataFrame:
@@ -113,24 +126,19 @@ def resolve_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: S
 
 def delete_claims(spark: SparkSession, root: str, store: SnapshotStore | None = None) -> DataFrame:
     """Remove requested claims and their code rows; alerts stay. The registry and both code
-    tables switch to their new snapshots in one commit."""
+    tables switch to their new snapshots in one commit, which also records the deleted ids, so
+    that a later insert does not bring them back."""
     store = store or _store(spark, root, "registry_store")
     facts = _t(spark, root, "claim_facts")
-    registry = store.read("claim_registry", _t(spark, root, "claim_registry"))
-    diag = store.read("diagnosis_codes", O.diagnosis_rows(facts))
-    proc = store.read("procedure_codes", O.procedure_rows(facts))
-    alerts = _t(spark, root, "fraud_alerts")
-    requests = _t(spark, root, "claim_deletions")
-    report = O.delete_claims(requests, registry, alerts)
-    report_path = f"{store.root}/_deletion_reports/v={store.version() + 1}"
-    report.write.mode("overwrite").parquet(report_path)
-    done = spark.read.parquet(report_path)
-    gone = done.where(F.col("found")).select("claim_id")
-    store.commit({
-        "claim_registry": registry.join(gone, "claim_id", "left_anti"),
-        "diagnosis_codes": diag.join(gone, "claim_id", "left_anti"),
-        "procedure_codes": proc.join(gone, "claim_id", "left_anti"),
-    })
+    tables = {"claim_registry": store.read("claim_registry", _t(spark, root, "claim_registry")),
+              "diagnosis_codes": store.read("diagnosis_codes", O.diagnosis_rows(facts)),
+              "procedure_codes": store.read("procedure_codes", O.procedure_rows(facts))}
+    alerts = store.read("fraud_alerts", _t(spark, root, "fraud_alerts"))
+    done = store.report("deletions", O.delete_claims(_t(spark, root, "claim_deletions"), tables["claim_registry"], alerts))
+    gone = done.where("found").select("claim_id")
+    if not gone.isEmpty():
+        store.commit({name: table.join(gone, "claim_id", "left_anti") for name, table in tables.items()},
+                     appends={"deleted_claims": gone})
     return done
 
 
@@ -160,24 +168,32 @@ def insert_operational_claims(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     returned table lists every claim with its decision (rejected ones with their reason).
     """
     store = store or _store(spark, root, "registry_store")
-    facts = _t(spark, root, "claim_facts")
-    registry = store.read("claim_registry", _t(spark, root, "claim_registry"))
-    decided = O.insert_claims(facts, registry, as_of)
-    path = f"{store.root}/_insert_decisions/v={store.version() + 1}"
-    decided.write.mode("overwrite").parquet(path)
-    decisions = spark.read.parquet(path)
-    accepted = decisions.where(F.col("accepted")).select("row.*")
-    diag_old = store.read("diagnosis_codes")
-    proc_old = store.read("procedure_codes")
-    diag_new, proc_new = O.diagnosis_rows(accepted), O.procedure_rows(accepted)
-    store.commit({
-        "claim_registry": registry.select(*REGISTRY_COLUMNS).unionByName(accepted.select(*REGISTRY_COLUMNS)),
-        "diagnosis_codes": diag_new if diag_old is None else diag_old.unionByName(diag_new),
-        "procedure_codes": proc_new if proc_old is None else proc_old.unionByName(proc_new),
-    })
+    store.start({"claim_registry": _t(spark, root, "claim_registry")})
+    taken, deleted = store.read("claim_registry").select("claim_id"), store.read("deleted_claims")
+    if deleted is not None:
+        taken = taken.unionByName(deleted)
+    decisions = store.report("insert_decisions", O.insert_claims(_t(spark, root, "claim_facts"), taken, as_of))
+    accepted = decisions.where("accepted").select("row.*")
+    if not accepted.isEmpty() or "diagnosis_codes" not in store.current():
+        store.commit({}, appends={"claim_registry": accepted.select(*REGISTRY_COLUMNS),
+                                  "diagnosis_codes": O.diagnosis_rows(accepted),
+                                  "procedure_codes": O.procedure_rows(accepted)})
     return decisions.select("claim_id", "accepted", "reason", "last_updated")
 
 
+def operational_store_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                          store: SnapshotStore | None = None) -> DataFrame:
+    """The daily run over the lasting store: insert new claims, open alerts, apply investigators'
+    updates, remove deleted claims. Returns each claim left in the store, whether it was ``added``
+    to the given registry, and its alerts. A repeated run leaves the same claims and alerts."""
+    store = store or operational_store(spark, root)
+    insert_operational_claims(spark, root, as_of, store)
+    create_alerts(spark, root, as_of, store)
+    resolve_alerts(spark, root, as_of, store)
+    delete_claims(spark, root, store)
+    return O.store_summary(store.read("claim_registry"), store.read("fraud_alerts"), _t(spark, root, "claim_registry"))
+
+
 # Reference SQL (DuckDB, tables as views named after them) for the lookups above.
 CLAIM_LOOKUP_SQL = """
 SELECT claim_id, patient_id, provider_id, claim_amount, fraud_risk_score, high_risk_flag, claim_status

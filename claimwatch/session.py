@@ -69,7 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def dataset_tag(tables_root: str) -> str:
     """Short stable tag for a folder of input tables."""
-    return hashlib.sha1(os.path.abspath(tables_root).encode()).hexdigest()[:12]
+    place = tables_root.rstrip("/") if "://" in tables_root else os.path.abspath(tables_root)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def shared_dir(spark: SparkSession, tables_root: str, *parts: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,12 @@ def write_errors(df: DataFrame, path: str, batch_id) -> None:
 
 
 class SnapshotStore:
-    """Tables kept as immutable snapshots, switched together by an append-only commit log.
+    """Tables kept as immutable folders of files, switched together by an append-only commit log.
 
-    ``commit({"registry": df, ...})`` writes each table as a new snapshot folder and then appends
-    one commit record naming them; readers resolve the newest commit, so a set of tables
-    changes atomically for them and a failed run leaves the previous commit in force.
-    Assumes one writer at a time.
+    ``commit`` writes new folders and then appends one record that names every table's folders:
+    ``tables`` replace what was there, ``appends`` add to it and copy nothing. Readers resolve the
+    newest commit, so a set of tables changes atomically for them and a failed run leaves the
+    previous commit in force. Assumes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -76,10 +77,20 @@ class SnapshotStore:
         return int(commits.agg(F.max("version")).first()[0] or 0)
 
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame | None:
-        path = self.current().get(table)
-        if path is None:
-            return default
-        return self.spark.read.parquet(path)
+        paths = self.current().get(table)
+        return self.spark.read.parquet(*paths) if paths else default
+
+    def start(self, tables: dict[str, DataFrame]) -> None:
+        """Take over the given tables, except those that the store has already."""
+        missing = {name: df for name, df in tables.items() if name not in self.current()}
+        if missing:
+            self.commit(missing)
+
+    def report(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a job's report into a new folder beside the tables and read it back."""
+        path = f"{self.root}/_reports/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def last_batch(self) -> int:
         """The newest micro-batch that was committed, or -1."""
@@ -89,13 +100,14 @@ class SnapshotStore:
         last = commits.agg(F.max("batch")).first()[0]
         return -1 if last is None else int(last)
 
-    def commit(self, tables: dict[str, DataFrame], batch: int | None = None) -> int:
+    def commit(self, tables: dict[str, DataFrame], batch: int | None = None,
+               appends: dict[str, DataFrame] | None = None) -> int:
         version = self.version() + 1
         record = dict(self.current())
-        for name, df in tables.items():
+        for name, df in [*tables.items(), *(appends or {}).items()]:
             path = f"{self.root}/{name}/v={version}"
             df.write.mode("overwrite").parquet(path)
-            record[name] = path
+            record[name] = [path] if name in tables else [*record.get(name, []), path]
         record["version"] = version
         if batch is not None:
             record["batch"] = batch

@@ -60,21 +60,18 @@ def sync_micro_batch(batch: DataFrame, batch_id: int, store: SnapshotStore, base
     before is skipped, so a replay leaves its decisions as they were."""
     if batch_id <= store.last_batch():
         return
-    registry = store.read("claim_registry", base["claim_registry"])
+    store.start({"claim_registry": base["claim_registry"]})
+    registry = store.read("claim_registry")
     decided = O.insert_claims(batch, registry).persist()
     try:
         append_batch(decided.select("claim_id", "accepted", "reason", "last_updated"), log_path, batch_id)
         accepted = decided.where(F.col("accepted")).select("row.*")
         new_registry = registry.select(*REGISTRY_COLUMNS).unionByName(accepted.select(*REGISTRY_COLUMNS))
-        diag_old, proc_old = store.read("diagnosis_codes"), store.read("procedure_codes")
-        diag, proc = O.diagnosis_rows(accepted), O.procedure_rows(accepted)
-        store.commit({
-            "claim_registry": new_registry,
-            "diagnosis_codes": diag if diag_old is None else diag_old.unionByName(diag),
-            "procedure_codes": proc if proc_old is None else proc_old.unionByName(proc),
-            "providers": O.provider_rollup(base["providers"], new_registry),
-            "patients": O.patient_rollup(base["patients"], new_registry),
-        }, batch_id)
+        store.commit({"providers": O.provider_rollup(base["providers"], new_registry),
+                      "patients": O.patient_rollup(base["patients"], new_registry)}, batch_id,
+                     appends={"claim_registry": accepted.select(*REGISTRY_COLUMNS),
+                              "diagnosis_codes": O.diagnosis_rows(accepted),
+                              "procedure_codes": O.procedure_rows(accepted)})
     finally:
         decided.unpersist()
 

@@ -49,6 +49,7 @@ PAIRS = [
     (monitoring.provider_anomaly_weekly, monitoring.PROVIDER_ANOMALY_WEEKLY_SQL),
     (monitoring.false_positive_trends, monitoring.FALSE_POSITIVE_TRENDS_SQL),
     (monitoring.duplicate_billing_pairs, monitoring.DUPLICATE_BILLING_PAIRS_SQL),
+    (monitoring.patient_overuse, monitoring.PATIENT_OVERUSE_SQL),
 ]
 
 
