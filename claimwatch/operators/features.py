@@ -128,9 +128,6 @@ def split_quotas(n0, n1, test_size: float = 0.2):
             t1 + F.when((left > 0) & (r1 >= r0), 1).otherwise(0))
 
 
-HASH_BUCKETS = 1024
-
-
 def stratified_split(rows: DataFrame, label: str = "is_fraud", test_size: float = 0.2, seed: int = 42,
                      key_cols: list[str] | None = None) -> DataFrame:
     """Tag each row ``split`` = train/test with exact per-class counts.
@@ -138,30 +135,33 @@ def stratified_split(rows: DataFrame, label: str = "is_fraud", test_size: float
     Within a class, rows are taken in the order of a hash of their contents and the seed; the
     first quota rows train. Identical rows are interchangeable, so they are first collapsed into
     one row with a copy count (a partial aggregate: a group of copies holding a third of the
-    table costs no hot task). Distinct rows are then numbered by hash inside 1024 hash buckets per
-    class, each bucket offset by the sizes of the buckets before it (a table of at most 2 x 1024
-    rows). Every step is deterministic, so the split depends only on the rows and the seed.
+    table costs no hot task). The sizes of 65,536 hash buckets per class show which buckets train
+    whole and which test whole; only the one that holds the quota's end is sorted.
+    Every step is deterministic, so the split depends only on the rows and the seed.
     """
     key_cols = key_cols or [c for c in rows.columns if c != label]
     cls = (F.col(label) == 1).cast("int")
     distinct = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
                 .withColumn("_cls", cls).withColumn("_h", C.row_hash(*rows.columns, seed=seed))
-                .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 54)))
+                .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 48)))
     counts = rows.agg(F.count_if(cls == 1).alias("n1"), F.count_if(cls != 1).alias("n0"))
     t0, t1 = split_quotas(F.col("n0"), F.col("n1"), test_size)
     q0 = counts.select(t0.alias("t0")).scalar()
     q1 = counts.select(t1.alias("t1")).scalar()
     sizes = distinct.groupBy("_cls", "_bucket").agg(F.sum("_copies").alias("_size"))
     before = Window.partitionBy("_cls").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_cls", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_cls", "_bucket").orderBy("_h", *key_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = distinct.withColumn("_local", F.coalesce(F.sum("_copies").over(inside), F.lit(0)))
-    # At most 2 x 1024 offset rows: bounded by the bucket count, not the data.
-    placed = local.join(F.broadcast(offsets), ["_cls", "_bucket"])
+    # What is left of the class's quota when each bucket begins.
     quota = F.when(F.col("_cls") == 1, q1).otherwise(q0)
-    first = F.col("_offset") + F.col("_local")
-    n_train = F.least(F.greatest(quota - first, F.lit(0)), F.col("_copies"))
-    tagged = placed.select(*rows.columns, "_copies", n_train.alias("_train"))
+    left = sizes.select("_cls", "_bucket", "_size", (quota - F.coalesce(F.sum("_size").over(before), F.lit(0))).alias("_left"))
+    # At most 2 x 65,536 small rows: bounded by the bucket count, not the data.
+    placed = distinct.join(F.broadcast(left), ["_cls", "_bucket"])
+    ends = (F.col("_left") > 0) & (F.col("_left") < F.col("_size"))
+    inside = Window.partitionBy("_cls", "_bucket").orderBy("_h", *key_cols).rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.col("_left") - F.coalesce(F.sum("_copies").over(inside), F.lit(0))
+    n_train = F.least(F.greatest(rest, F.lit(0)), F.col("_copies"))
+    whole = F.when(F.col("_left") > 0, F.col("_copies")).otherwise(F.lit(0))
+    tagged = (placed.where(ends).select(*rows.columns, "_copies", n_train.alias("_train"))
+              .unionByName(placed.where(~ends).select(*rows.columns, "_copies", whole.alias("_train"))))
     copies = tagged.select(*rows.columns, "_train", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_i"))
     return copies.select(*rows.columns, F.when(F.col("_i") <= F.col("_train"), "train").otherwise("test").alias("split"))
 

@@ -245,10 +245,14 @@ def training_readiness(claims: DataFrame, as_of=DEFAULT_AS_OF, days: float = 30,
 def capped_sample(claims: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     """At most ``n`` whole rows, chosen by a content hash so the choice ignores partitioning and order.
 
-    Planned as a distributed top-k: each task keeps its ``n`` best rows.
+    Counts per hash bucket (at most 65,536) show which buckets hold the first ``n`` rows; only
+    those are sorted, instead of ``n`` rows of every task.
     """
-    order = [C.row_hash(*FACT_COLUMNS, seed=seed).asc()] + [F.col(c).asc() for c in FACT_COLUMNS]
-    return claims.orderBy(*order).limit(n)
+    checked = claims.withColumn("_hash", C.row_hash(*FACT_COLUMNS, seed=seed)).withColumn("_bucket", F.shiftright("_hash", 48))
+    sizes = checked.groupBy("_bucket").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("_bucket")) - F.col("n")
+    last = sizes.select("_bucket", before.alias("before")).where(F.col("before") < n).agg(F.max("_bucket")).scalar()
+    return checked.where(F.col("_bucket") <= last).orderBy("_hash", *FACT_COLUMNS).limit(n).select(claims.columns)
 
 
 def dedup_claims(claims: DataFrame) -> DataFrame:

@@ -56,11 +56,11 @@ def error_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_daily(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str | None = None,
-                       fail_on_error: bool = False) -> DataFrame:
+                       fail_on_error: bool = True) -> DataFrame:
     """The daily data-quality job: volume, error-rate and risk checks for ``day`` as one table.
 
     The report is written to a quality-report table partitioned by day (dynamic overwrite, so a
-    rerun replaces that day only). With ``fail_on_error`` a FAIL check raises after writing.
+    rerun replaces that day only). A FAIL check raises after writing, unless ``fail_on_error`` is off.
     """
     report = R.quality_report(facts(spark, root), errors(spark, root), day)
     path = out or run_dir(spark, root, "quality_reports")

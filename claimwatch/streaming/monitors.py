@@ -39,8 +39,9 @@ def windowed_volume(spark: SparkSession, root: str, out: str | None = None, seco
     """Per-minute claim and flagged counts of the claims stream, read back once caught up."""
     configure(spark)
     out = out or run_dir(spark, root, "windowed_volume")
-    run_to_completion(_run_update(window_counts(read_table_stream(spark, root, "claim_facts"), seconds), out))
-    return read_latest(spark, f"{out}/updates", ["window_start"]).select("window_start", "window_end", "claims", "flagged")
+    agg = window_counts(read_table_stream(spark, root, "claim_facts"), seconds)
+    run_to_completion(_run_update(agg, out))
+    return read_latest(spark, f"{out}/updates", ["window_start"], agg.schema).select("window_start", "window_end", "claims", "flagged")
 
 
 def hourly_error_counts(claims: DataFrame, errors: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def stream_error_monitor(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_dir(spark, root, "stream_error_monitor")
     agg = hourly_error_counts(read_table_stream(spark, root, "claim_facts"), read_table_stream(spark, root, "claim_errors"))
     run_to_completion(_run_update(agg, out))
-    latest = read_latest(spark, f"{out}/updates", ["hour_start"])
+    latest = read_latest(spark, f"{out}/updates", ["hour_start"], agg.schema)
     pct = error_pct("errors", "claims")
     return latest.select("hour_start", "claims", "errors", pct.alias("error_pct"), (pct > max_pct).alias("warning"))
 
@@ -76,8 +77,9 @@ def stream_provider_counters(spark: SparkSession, root: str, out: str | None = N
     """Per-provider running counters maintained from the claims stream, read back once caught up."""
     configure(spark)
     out = out or run_dir(spark, root, "stream_provider_counters")
-    run_to_completion(_run_update(provider_counters(read_table_stream(spark, root, "claim_facts")), out))
-    latest = read_latest(spark, f"{out}/updates", ["provider_id"])
+    agg = provider_counters(read_table_stream(spark, root, "claim_facts"))
+    run_to_completion(_run_update(agg, out))
+    latest = read_latest(spark, f"{out}/updates", ["provider_id"], agg.schema)
     return latest.select("provider_id", "total_claims", "flagged_claims",
                          F.coalesce(C.dollars("total_cents"), F.lit(0.0)).alias("total_amount"),
                          F.try_divide(F.col("flagged_claims").cast("double"), F.col("total_claims")).alias("risk_score"))

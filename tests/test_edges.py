@@ -176,3 +176,34 @@ def test_only_missing_data_reads_as_none(spark, tmp_path):
     assert read_if_exists(lambda: spark.read.parquet(str(tmp_path / "none"))) is None
     with pytest.raises(Exception):
         read_if_exists(lambda: spark.read.format("no_such_format").load(str(tmp_path)))
+
+
+def test_quality_run_fails_without_claims(spark, sf001, tmp_path):
+    """The report of a day without claims is still written before the run fails."""
+    import pytest
+
+    from claimwatch.plans.warehouse import data_quality_daily
+
+    with pytest.raises(RuntimeError):
+        data_quality_daily(spark, sf001, "1999-01-01", str(tmp_path / "q"))
+    assert spark.read.parquet(str(tmp_path / "q")).where("status = 'FAIL'").count() == 1
+
+
+def test_monitor_of_an_empty_table(spark, sf001, tmp_path):
+    from claimwatch.sources.tables import read_table
+    from claimwatch.streaming import windowed_volume
+
+    read_table(spark, sf001, "claim_facts").limit(0).write.parquet(str(tmp_path / "claim_facts.parquet"))
+    assert windowed_volume(spark, str(tmp_path)).count() == 0
+
+
+def test_one_payload_under_many_ids(spark):
+    """Made-up messages: one payload sent under three ids, the first of them delivered on two days."""
+    from claimwatch.operators.messages import delivery_audit
+
+    rows = [("a", "2026-01-01 10:00:00", b"{}"), ("a", "2026-01-02 10:00:00", b"{}"), ("b", "2026-01-02 11:00:00", b"{}"),
+            ("c", "2026-01-02 12:00:00", b"{}"), ("d", "2026-01-02 12:00:00", b"")]
+    messages = spark.createDataFrame(rows, "message_id string, t string, payload binary").selectExpr(
+        "message_id", "cast(t as timestamp) publish_time", "payload")
+    found = {str(r.day): (r.deliveries, r.messages, r.republished) for r in delivery_audit(messages).collect()}
+    assert found == {"2026-01-01": (1, 1, 0), "2026-01-02": (4, 4, 2)}
