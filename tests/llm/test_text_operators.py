@@ -111,6 +111,24 @@ def test_common_lines_deplete_documents_but_copies_do_not(spark):
     assert not any(got[k].kept for k in range(30)) and all(got[100 + k].kept for k in range(30))
 
 
+@pytest.mark.parametrize("n_lines", [1, 2, 3, 6])
+def test_common_text_on_several_lines(spark, n_lines):
+    menu = [f"menu{i}" for i in range(90)]
+    shared = "\n".join(" ".join(menu[k::n_lines]) for k in range(n_lines))
+    rows = [(k, f"{shared}\n" + " ".join(f"w{k}x{i}" for i in range(20)), "h") for k in range(200)]
+    assert not any(r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect())
+
+
+def test_one_of_many_near_copies_stays(spark):
+    rows = []
+    for k in range(60):
+        words = [f"word{i}" for i in range(400)]
+        words[k * 6] = f"edit{k}"
+        rows.append((k, "\n".join(" ".join(words[i:i + 20]) for i in range(0, 400, 20)), "h"))
+    got = by_id(judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert 1 <= sum(r.kept for r in got.values()) < 10
+
+
 def test_similar_documents(docs, plain):
     sets = {}
     for k, t in plain.items():
