@@ -1,8 +1,11 @@
-"""From raw documents to packed training sequences, one stage after the other."""
+"""From raw documents to packed training sequences, one stage after the other.
+
+Documents without an id pass through each stage like others; only rows that are equal throughout count as one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwatch.llm.content_sort import content_groups
@@ -14,26 +17,40 @@ from claimwatch.llm.source_mix import mix_sources
 from claimwatch.session import run_dir
 
 
+def row_key(docs: DataFrame) -> Column:
+    """The document's id, or a hash of its whole row if it has none."""
+    return F.coalesce("doc_id", F.xxhash64(*[x for c in docs.columns for x in (F.col(c), F.col(c).isNull())]))
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", row_key(docs))
+
+
+def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose key is a doc_id of ``kept``; those without an id stay without one."""
+    return docs.withColumn("_key", row_key(docs)).join(kept.select(F.col("doc_id").alias("_key")), "_key", "left_semi").select(docs.columns)
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or have little text of their own."""
-    return docs.join(judge_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return only(docs, judge_quality(with_keys(docs)).where("kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each group of documents that differ in white space at most."""
-    return docs.join(content_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns).distinct()
+    return only(docs, content_groups(with_keys(docs)).where("kept")).distinct()
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of similar ones."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return only(docs, similar_documents(with_keys(docs)).where("doc_id = component_id"))
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that the sources come near their target weights."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = (mix_sources(with_keys(docs)).groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").cast("int").alias("_copies"))
+              .where("_copies > 0"))
+    return docs.withColumn("_key", row_key(docs)).join(copies, "_key").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from claimwatch.llm.source_mix import mix_sources
 from claimwatch.llm.token_file import code_lengths, read_token_file, write_token_file
 from claimwatch.llm.tokens import read_tokenizer
 from claimwatch.session import run_dir
+from corpus_pipeline import STAGES
 
 SCHEMA = "doc_id long, text string, source string, n_words string, size string, kept string"  # names that results use too
 
@@ -240,6 +241,16 @@ def test_preferences(spark):
     assert [got[1].rejected[a:b] for a, b in got[1].rejected_loss] == ["no<|end|>"]
 
 
+@pytest.mark.parametrize("name, stage", STAGES)
+def test_stages_keep_documents_without_an_id(spark, name, stage):
+    own = lambda k: " ".join(f"w{k}x{i}" for i in range(40))
+    rows = [(None, own("a"), "s"), (None, own("b"), "s"), (None, "same " * 40, "s"), (7, own("c"), "s")]
+    rows = rows if name == "quality" else rows[:2] + rows[3:]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = Counter(r.doc_id for r in stage(spark, table, "").collect())
+    assert set(got) == {None, 7} and got[None] >= 2 and (name in ("mixture", "packing") or got[None] == 2)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     for f in (remove_repeated_passages, content_groups, judge_quality, similar_documents, find_private_spans, shard_documents, mix_sources):
