@@ -130,6 +130,7 @@ def judge_quality(docs: DataFrame, min_words: int = 10, repeat_percent: int = 20
               .groupBy("host", *HASHES).agg(F.min(left).alias("edited"))
               .groupBy("host", "sketch").agg(F.count("*").alias("different"), F.min_by("content", F.struct("edited", "content")).alias("content"))
               .where(2 * F.col("different") >= min_documents).select("host", "content").distinct().withColumn("spared", F.lit(True)))
-    return judged.join(spared, ["host", "content"], "left").select(
-        "doc_id", *COUNTS, "base_failed",
-        (~F.col("base_failed") & (~F.col("depleted") | F.col("spared").isNotNull())).alias("kept"), "n_common_words")
+    columns = ["doc_id", *COUNTS, "base_failed"]
+    return (judged.where(~F.col("depleted")).select(*columns, (~F.col("base_failed")).alias("kept"), "n_common_words")
+            .union(judged.where("depleted").join(spared, ["host", "content"], "left")
+                   .select(*columns, F.col("spared").isNotNull().alias("kept"), "n_common_words")))

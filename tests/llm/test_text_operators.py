@@ -120,6 +120,13 @@ def test_common_text_on_several_lines(spark, n_lines):
     assert not any(r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect())
 
 
+def test_added_copies_change_no_verdict(spark):
+    menu = " ".join(f"menu{i}" for i in range(90))
+    rows = [(k, f"{menu}\n" + " ".join(f"w{k}x{i}" for i in range(12)), "h") for k in range(40)]
+    rows += [(100 + k, rows[0][1], "h") for k in range(30)]
+    assert not any(r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect())
+
+
 def test_one_of_many_near_copies_stays(spark):
     rows = []
     for k in range(60):
