@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimwatch.llm.content_sort import content_groups
 from claimwatch.llm.hash_tree import shard_documents
+from claimwatch.llm.language_model import score_texts
 from claimwatch.llm.line_frequency import judge_quality
 from claimwatch.llm.packing import pack_documents
 from claimwatch.llm.private_spans import find_private_spans
@@ -73,3 +75,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How often to take each document so that sources come near their target weights."""
     return mix_sources(documents(spark, root))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is by a language model that never saw about a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(documents(spark, root), held_out, tokenizer("word_bpe_49k.json"))
