@@ -109,3 +109,17 @@ def hash_rank(df: DataFrame, hash_col: str, by: list[str] | None = None, name: s
         offsets = F.broadcast(offsets)  # at most ``buckets`` rows
     joined = local.join(offsets, keys)
     return joined.select(*df.columns, (F.col("_hr_l") + F.col("_hr_o")).cast("long").alias(name))
+
+
+def sums_before(events: DataFrame, queries: DataFrame, by: list[str], at: str, values: list[str]) -> DataFrame:
+    """Add to each query row the sums of ``values`` over its key's events strictly before its time ``at``.
+
+    Both sides have the columns ``by`` and ``at``; sums are named ``<value>_before`` and are 0 where
+    nothing comes before. The difference of two such rows gives the sum over any range of time
+    without listing pairs of queries and events. Exact for integers; null times match nothing.
+    """
+    rows = queries.withColumn("_sb_event", F.lit(0)).unionByName(
+        events.where(F.col(at).isNotNull()).select(*by, at, *values, F.lit(1).alias("_sb_event")), allowMissingColumns=True)
+    sums = {f"{v}_before": F.coalesce(F.col(v), F.lit(0)).cast("long") for v in values}
+    summed = running_sum(rows, sums, [F.col(at), F.col("_sb_event")], by)
+    return summed.where("_sb_event = 0").select(*queries.columns, *[F.when(F.col(at).isNull(), 0).otherwise(F.col(s)).alias(s) for s in sums])

@@ -3,14 +3,19 @@ backfill, export and delivery audit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimwatch.operators import messages as M
-from claimwatch.session import dataset_tag, run_dir
+from claimwatch.session import checkpoint_root, run_dir
 from claimwatch.sources.sinks import write_claims, write_errors, write_partitions
 from claimwatch.sources.tables import read_messages, read_table
 
+log = logging.getLogger(__name__)
+
 
 def parse_messages(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct message: usable JSON object or not, and its top-level keys."""
@@ -40,7 +45,10 @@ def conform_messages(spark: SparkSession, root: str) -> DataFrame:
     return M.conform_messages(classified, F.col("publish_time"))
 
 
-REPLAY_BATCH = "replay"
+def archive_id(messages: DataFrame) -> str:
+    """A name for an archive by the messages in it: the same wherever it lies, another for any other archive."""
+    found = messages.agg(F.count("*"), F.sum(F.xxhash64("message_id", "publish_time", "payload").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(str(tuple(found)).encode()).hexdigest()[:16]
 
 
 def replay_ingest(spark: SparkSession, root: str, claims_path: str | None = None,
@@ -48,43 +56,41 @@ def replay_ingest(spark: SparkSession, root: str, claims_path: str | None = None
     """Re-run ingestion over the whole archive in batch and rewrite what it produces.
 
     Each message is stamped with its queue publish time, so the output is a pure function of
-    the archive: rerunning rewrites the same (day, replay) partitions with the same rows, and
-    partitions written by the live stream are never touched.
+    the archive: rerunning rewrites the same (day, archive) partitions with the same rows.
+    Partitions written by the live stream or from other archives are never touched.
     """
+    checkpoint_root(spark)
     out = run_dir(spark, root, "replay_ingest")
-    claims_path = claims_path or f"{out}/claims"
-    errors_path = errors_path or f"{out}/errors"
-    classified = M.classify_messages(read_messages(spark, root)).persist()
-    stored = M.conform_messages(classified, F.col("publish_time"))
-    dead = M.dead_letter_rows(classified, F.col("publish_time"))
-    write_claims(stored, claims_path, REPLAY_BATCH)
-    write_errors(dead, errors_path, REPLAY_BATCH)
-    result = classified.select("message_id", "claim_id", F.col("error_code").isNull().alias("stored"), "error_code")
+    messages = read_messages(spark, root)
+    batch = f"replay-{archive_id(messages)}"
+    classified = M.classify_messages(messages).persist()
+    write_claims(M.conform_messages(classified, F.col("publish_time")), claims_path or f"{out}/claims", batch)
+    write_errors(M.dead_letter_rows(classified, F.col("publish_time")), errors_path or f"{out}/errors", batch)
+    result = classified.select("message_id", "claim_id", F.col("error_code").isNull().alias("stored"), "error_code").checkpoint()
+    classified.unpersist()
     return result
 
 
-def backfill_history(spark: SparkSession, root: str, claims_path: str | None = None) -> DataFrame:
-    """Bulk-load archived messages into the claims table without validation.
+def load_history(spark: SparkSession, root: str, claims_path: str) -> tuple[DataFrame, int]:
+    """Add an archive to a claims table without validation; the rows, keyed by message, and how many were written.
 
-    Returns the loaded rows keyed by message; the number written is recorded as a
-    ``rows_written`` observation on the write (see ``backfill_count``).
+    Loading an archive again replaces its own rows; those of other archives stay.
     """
-    rows = M.backfill_rows(read_messages(spark, root))
+    messages = read_messages(spark, root)
+    rows, written = M.backfill_rows(messages), Observation("backfill")
+    write_claims(rows.observe(written, F.count("*").alias("rows")), claims_path, f"backfill-{archive_id(messages)}")
+    return rows, int(written.get["rows"])
+
+
+def backfill_history(spark: SparkSession, root: str, claims_path: str | None = None) -> DataFrame:
+    """Bulk-load archived messages into the claims table without validation, and log how many rows were written."""
     path = claims_path or f"{run_dir(spark, root, 'backfill')}/claims"
-    write_claims(rows, path, f"backfill-{dataset_tag(root)}")
+    rows, written = load_history(spark, root, path)
+    log.info("%d claims written to %s", written, path)
     return rows.select("message_id", "claim_id", "claim_amount", "days_to_submission", "processing_timestamp",
                        "fraud_risk_score", "high_risk_flag", "synthetic_label_is_fraud")
 
 
-def backfill_count(spark: SparkSession, root: str, claims_path: str) -> int:
-    """Load the archive into ``claims_path`` and return how many rows were written."""
-    from pyspark.sql import Observation
-    obs = Observation("backfill")
-    rows = M.backfill_rows(read_messages(spark, root)).observe(obs, F.count(F.lit(1)).alias("rows_written"))
-    write_claims(rows, claims_path, f"backfill-{dataset_tag(root)}")
-    return int(obs.get["rows_written"])
-
-
 def export_claim_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stored claims as JSON queue messages; the payloads are also written as text, one per line."""
     encoded = M.encode_messages(read_table(spark, root, "claim_facts"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimwatch.plans import drift, evaluation, modeling, monitoring, operational, warehouse
+from claimwatch.plans import drift, evaluation, history, modeling, monitoring, operational, warehouse
 from tests.helpers import duck_rows, same_rows, spark_rows
 
 PAIRS = [
@@ -50,6 +50,8 @@ PAIRS = [
     (monitoring.false_positive_trends, monitoring.FALSE_POSITIVE_TRENDS_SQL),
     (monitoring.duplicate_billing_pairs, monitoring.DUPLICATE_BILLING_PAIRS_SQL),
     (monitoring.patient_overuse, monitoring.PATIENT_OVERUSE_SQL),
+    (history.alert_case_files, history.ALERT_CASE_FILES_SQL),
+    (history.claim_history_features, history.CLAIM_HISTORY_FEATURES_SQL),
 ]
 
 
