@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from string import punctuation
@@ -22,6 +23,9 @@ PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = dict(zip(PLAIN, map(chr, PLAIN))) | {b: chr(256 + k) for k, b in enumerate(x for x in range(256) if x not in PLAIN)}
 
 
+WITH_SPACE = re.compile("[ \n]*[^ \n]+|[ \n]+")
+
+
 class ByteLetters(dict):
     """For ``str.translate``: the letters that stand for a character's bytes."""
 
@@ -35,8 +39,9 @@ class WordTokenizer:
 
     Works for tokenizers that never join characters across a space: those that drop white space and
     those that put one space in front of the word after it. Gives the ids that the tokenizer gives
-    for the whole text. A new word of Latin letters goes straight to the vocabulary's model, apart
-    from marks behind it, if a trial shows that this gives the same ids.
+    for the whole text. A word is remembered with the spaces and line ends before it, but for a
+    single space, which goes without saying. A new word of Latin letters goes straight to the
+    vocabulary's model, apart from marks behind it, if a trial shows that this gives the same ids.
     """
 
     def __init__(self, definition: str, most: int = 1_000_000):
@@ -49,12 +54,14 @@ class WordTokenizer:
         self.tails: dict[str, bytes] = {"": b""}
         trial = ["The", "of", "unenthralled", "Ünströung", "élevé", "Ñandú", "theory"]
         self.direct = [self.letter_word(x) for x in trial] == self.encode([" " * self.spaced + x for x in trial])
+        self.line_end = self.encode(["\n"])[0]
+        self.direct_lines = self.direct and [self.line_end + self.letter_word(x, False) for x in trial] == self.encode(["\n" + x for x in trial])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, np.uint32).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def letter_word(self, word: str) -> bytes:
-        word = (" " * self.spaced + (word.lower() if self.folded else word)).translate(self.letters)
+    def letter_word(self, word: str, after_space: bool = True) -> bytes:
+        word = (" " * (self.spaced and after_space) + (word.lower() if self.folded else word)).translate(self.letters)
         return array("I", [x.id for x in self.model.tokenize(word)]).tobytes()
 
     def learn(self, words: set[str]) -> None:
@@ -63,21 +70,29 @@ class WordTokenizer:
         others = []
         for word in words:
             core = word.rstrip(punctuation)
-            if not (self.direct and core.isalpha() and max(core) < "\u0250"):
+            letters = core[1:] if self.direct_lines and core[:1] == "\n" else core
+            if not (self.direct and letters.isalpha() and max(letters) < "\u0250"):
                 others.append(word)
                 continue
             ids = self.known.get(core)
             if ids is None:
-                ids = self.known[core] = self.letter_word(core)
+                ids = self.known[core] = self.letter_word(core) if letters is core else self.line_end + self.letter_word(letters, False)
             if core != word:
                 tail = word[len(core):]
                 if tail not in self.tails:
                     self.tails[tail] = self.encode([tail])[0]
                 self.known[word] = ids + self.tails[tail]
-        self.known.update(zip(others, self.encode([" " + x for x in others] if self.spaced else others)))
+        self.known.update(zip(others, self.encode([x if x[:1] in (" ", "\n") else " " + x for x in others] if self.spaced else others)))
 
     def split(self, text: str) -> list[str]:
-        return (text if self.spaced else text.replace("\n", " ")).split(" ")
+        if not self.spaced:
+            return text.replace("\n", " ").split(" ")
+        words = text.replace("\n", " \n").split(" ")
+        if "" in words or "\n" in words:  # longer white space stays whole, as it is cut by its own rules
+            words = [x[1:] if x[0] == " " and x[1:2] not in ("", " ", "\n") else x for x in WITH_SPACE.findall(text)] or [""]
+            if text[:1] == " ":
+                words.insert(0, "")
+        return words
 
     def ids(self, text: str) -> bytes:
         """Little-endian 32-bit ids."""
@@ -86,8 +101,8 @@ class WordTokenizer:
         found = list(map(self.known.get, words))
         if None in found:
             new = {x for x, y in zip(words, found) if y is None}
-            if self.spaced and any(not x or x[0].isspace() for x in new):
-                return self.encode([text])[0]  # longer white space is cut by its own rules
+            if self.spaced and any(x.strip(" \n") != x.strip() for x in new):
+                return self.encode([text])[0]  # other white space may belong to the spaces next to it
             self.learn(new)
             found = [y or self.known.get(x) for x, y in zip(words, found)]
             if None in found:  # the memory was full and began anew
