@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from claimwatch.functions.time import DEFAULT_AS_OF
 from claimwatch.operators import operational as O
 from claimwatch.schemas import ALERT_COLUMNS, REGISTRY_COLUMNS
-from claimwatch.session import run_dir, shared_dir
-from claimwatch.sources.sinks import SnapshotStore
+from claimwatch.session import checkpoint_root, run_dir, shared_dir
+from claimwatch.sources.runs import last_run, read_runs, write_run
 from claimwatch.sources.tables import read_table
 
 
@@ -23,16 +23,16 @@ def claim_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_history(spark: SparkSession, root: str, limit: int = 100, ids: list[str] | None = None,
-                    store: SnapshotStore | None = None) -> DataFrame:
+                    store: str | None = None) -> DataFrame:
     """The most recent claims of each patient, or of those in ``ids``, as given or as now in ``store``."""
-    registry = _t(spark, root, "claim_registry") if store is None else store.read("claim_registry")
+    registry = _t(spark, root, "claim_registry") if store is None else stored(spark, store, "claim_registry")
     return O.patient_history(registry if ids is None else registry.where(F.col("patient_id").isin(ids)), limit)
 
 
 def provider_history(spark: SparkSession, root: str, limit: int = 100, ids: list[str] | None = None,
-                     store: SnapshotStore | None = None) -> DataFrame:
+                     store: str | None = None) -> DataFrame:
     """The newest claims of each provider, or of those in ``ids``, as given or as now in ``store``."""
-    registry = _t(spark, root, "claim_registry") if store is None else store.read("claim_registry")
+    registry = _t(spark, root, "claim_registry") if store is None else stored(spark, store, "claim_registry")
     return O.provider_history(registry if ids is None else registry.where(F.col("provider_id").isin(ids)), limit)
 
 
@@ -87,58 +87,71 @@ def procedure_code_rows(spark: SparkSession, root: str) -> DataFrame:
     return O.procedure_rows(_t(spark, root, "claim_facts"))
 
 
-def _store(spark, root, job) -> SnapshotStore:
-    return SnapshotStore(spark, run_dir(spark, root, job))
+def open_store(spark: SparkSession, root: str, folder: str) -> str:
+    """A folder for an operational store, which begins with the registry and the alerts in ``root``.
 
+    Claims, their codes and deletions are only ever added. An alert that changes is added again, and
+    its newest row counts.
+    """
+    if last_run(spark, folder) < 0:
+        write_run(spark, folder, {name: _t(spark, root, name) for name in ("claim_registry", "fraud_alerts")})
+    return folder
 
-def operational_store(spark: SparkSession, root: str) -> SnapshotStore:
-    """The lasting store of the tables in ``root``, which every job and lookup may share.
 
-    It starts with the given registry and alerts; code rows come with the claims inserted later.
-    """
-    store = SnapshotStore(spark, shared_dir(spark, root, "operational_store"))
-    store.start({"claim_registry": _t(spark, root, "claim_registry"), "fraud_alerts": _t(spark, root, "fraud_alerts")})
-    return store
+def operational_store(spark: SparkSession, root: str) -> str:
+    """The lasting store of the tables in ``root``, which every job and lookup may share."""
+    return open_store(spark, root, shared_dir(spark, root, "operational_store"))
+
+
+def stored(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    """A store's table as it is now: claims and codes without deleted claims, alerts by their newest row."""
+    rows = read_runs(spark, store, table)
+    if rows is None or table == "deleted_claims":
+        return rows
+    if table == "fraud_alerts":
+        newest = rows.groupBy("alert_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c not in ("alert_id", "run")]), "run").alias("a"))
+        return newest.select("alert_id", "a.*").select(*ALERT_COLUMNS)
+    deleted = read_runs(spark, store, "deleted_claims")
+    return (rows if deleted is None else rows.join(deleted, "claim_id", "left_anti")).drop("run")
+
+
+def kept_report(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A job's report as it was before the job changed the tables that it comes from."""
+    checkpoint_root(spark)
+    return df.checkpoint()
 
 
-def create_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: SnapshotStore | None = None) -> DataFrame:
+def create_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """Open a HIGH_RISK_SCORE alert for each flagged claim without one and append them to the
     alerts table. Running again on the same store finds the new alerts and adds nothing."""
-    store = store or _store(spark, root, "alerts_store")
-    store.start({"fraud_alerts": _t(spark, root, "fraud_alerts")})
-    registry = store.read("claim_registry", _t(spark, root, "claim_registry"))
-    new = store.report("new_alerts", O.create_alerts(registry, store.read("fraud_alerts"), as_of))
+    store = open_store(spark, root, store or run_dir(spark, root, "alerts_store"))
+    new = kept_report(spark, O.create_alerts(stored(spark, store, "claim_registry"), stored(spark, store, "fraud_alerts"), as_of))
     if not new.isEmpty():
-        store.commit({}, appends={"fraud_alerts": new.select(*ALERT_COLUMNS)})
+        write_run(spark, store, {"fraud_alerts": new.select(*ALERT_COLUMNS)})
     return new
 
 
-def resolve_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: SnapshotStore | None = None) -> DataFrame:
-    """Apply investigator updates and switch readers to the new alerts snapshot; updates of
-    unknown alerts are written beside it for follow-up."""
-    store = store or _store(spark, root, "alerts_store")
-    alerts = store.read("fraud_alerts", _t(spark, root, "fraud_alerts"))
+def resolve_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Apply investigator updates: alerts that change are added anew, beside the updates of unknown
+    alerts for follow-up. Returns all alerts as they are then."""
+    store = open_store(spark, root, store or run_dir(spark, root, "alerts_store"))
+    alerts = stored(spark, store, "fraud_alerts")
     snapshot, unknown = O.resolve_alerts(alerts, _t(spark, root, "alert_updates"), as_of)
-    store.commit({"fraud_alerts": snapshot, "unknown_alert_updates": unknown})
-    return store.read("fraud_alerts").select("alert_id", "investigated", "investigator_id", "resolution",
-                                            "resolution_timestamp", "last_updated")
-
-
-def delete_claims(spark: SparkSession, root: str, store: SnapshotStore | None = None) -> DataFrame:
-    """Remove requested claims and their code rows; alerts stay. The registry and both code
-    tables switch to their new snapshots in one commit, which also records the deleted ids, so
-    that a later insert does not bring them back."""
-    store = store or _store(spark, root, "registry_store")
-    facts = _t(spark, root, "claim_facts")
-    tables = {"claim_registry": store.read("claim_registry", _t(spark, root, "claim_registry")),
-              "diagnosis_codes": store.read("diagnosis_codes", O.diagnosis_rows(facts)),
-              "procedure_codes": store.read("procedure_codes", O.procedure_rows(facts))}
-    alerts = store.read("fraud_alerts", _t(spark, root, "fraud_alerts"))
-    done = store.report("deletions", O.delete_claims(_t(spark, root, "claim_deletions"), tables["claim_registry"], alerts))
+    changed = kept_report(spark, snapshot.select(*ALERT_COLUMNS).exceptAll(alerts))
+    if not changed.isEmpty():
+        write_run(spark, store, {"fraud_alerts": changed, "unknown_alert_updates": unknown})
+    return stored(spark, store, "fraud_alerts").select("alert_id", "investigated", "investigator_id", "resolution",
+                                                       "resolution_timestamp", "last_updated")
+
+
+def delete_claims(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Remove requested claims and their code rows; alerts stay. Only the deleted ids are written: readers
+    leave out the claims and codes that have them, and a later insert does not bring them back."""
+    store = open_store(spark, root, store or run_dir(spark, root, "registry_store"))
+    done = kept_report(spark, O.delete_claims(_t(spark, root, "claim_deletions"), stored(spark, store, "claim_registry"), stored(spark, store, "fraud_alerts")))
     gone = done.where("found").select("claim_id")
     if not gone.isEmpty():
-        store.commit({name: table.join(gone, "claim_id", "left_anti") for name, table in tables.items()},
-                     appends={"deleted_claims": gone})
+        write_run(spark, store, {"deleted_claims": gone})
     return done
 
 
@@ -160,38 +173,36 @@ def patient_rollup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str
 
 
 def insert_operational_claims(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                              store: SnapshotStore | None = None) -> DataFrame:
+                              store: str | None = None) -> DataFrame:
     """Insert warehouse claims into the keyed registry, refusing existing keys, in-batch repeats,
     missing required values and over-long fields.
 
-    Accepted claims, their diagnosis and procedure rows are published under one commit; the
+    Accepted claims, their diagnosis and procedure rows appear together; the
     returned table lists every claim with its decision (rejected ones with their reason).
     """
-    store = store or _store(spark, root, "registry_store")
-    store.start({"claim_registry": _t(spark, root, "claim_registry")})
-    taken, deleted = store.read("claim_registry").select("claim_id"), store.read("deleted_claims")
+    store = open_store(spark, root, store or run_dir(spark, root, "registry_store"))
+    taken, deleted = stored(spark, store, "claim_registry").select("claim_id"), stored(spark, store, "deleted_claims")
     if deleted is not None:
-        taken = taken.unionByName(deleted)
-    decisions = store.report("insert_decisions", O.insert_claims(_t(spark, root, "claim_facts"), taken, as_of))
+        taken = taken.union(deleted.select("claim_id"))
+    decisions = kept_report(spark, O.insert_claims(_t(spark, root, "claim_facts"), taken, as_of))
     accepted = decisions.where("accepted").select("row.*")
-    if not accepted.isEmpty() or "diagnosis_codes" not in store.current():
-        store.commit({}, appends={"claim_registry": accepted.select(*REGISTRY_COLUMNS),
-                                  "diagnosis_codes": O.diagnosis_rows(accepted),
-                                  "procedure_codes": O.procedure_rows(accepted)})
+    if not accepted.isEmpty():
+        write_run(spark, store, {"claim_registry": accepted.select(*REGISTRY_COLUMNS), "diagnosis_codes": O.diagnosis_rows(accepted),
+                                 "procedure_codes": O.procedure_rows(accepted)})
     return decisions.select("claim_id", "accepted", "reason", "last_updated")
 
 
 def operational_store_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                          store: SnapshotStore | None = None) -> DataFrame:
+                          store: str | None = None) -> DataFrame:
     """The daily run over the lasting store: insert new claims, open alerts, apply investigators'
     updates, remove deleted claims. Returns each claim left in the store, whether it was ``added``
     to the given registry, and its alerts. A repeated run leaves the same claims and alerts."""
-    store = store or operational_store(spark, root)
+    store = open_store(spark, root, store) if store else operational_store(spark, root)
     insert_operational_claims(spark, root, as_of, store)
     create_alerts(spark, root, as_of, store)
     resolve_alerts(spark, root, as_of, store)
     delete_claims(spark, root, store)
-    return O.store_summary(store.read("claim_registry"), store.read("fraud_alerts"), _t(spark, root, "claim_registry"))
+    return O.store_summary(stored(spark, store, "claim_registry"), stored(spark, store, "fraud_alerts"), _t(spark, root, "claim_registry"))
 
 
 # Reference SQL (DuckDB, tables as views named after them) for the lookups above.

@@ -1,15 +1,11 @@
-"""Writers for the warehouse tables and versioned snapshots of the operational store."""
+"""Writers for the warehouse tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwatch.schemas import CLAIM_ERRORS, FACT_COLUMNS
-from claimwatch.sources.tables import read_if_exists
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -45,72 +41,3 @@ def write_claims(df: DataFrame, path: str, batch_id) -> None:
 def write_errors(df: DataFrame, path: str, batch_id) -> None:
     """Write dead letters into the dead-letter table, partitioned by error day and batch."""
     write_partitions(errors_layout(df, batch_id), path, ["error_date", "batch_id"])
-
-
-class SnapshotStore:
-    """Tables kept as immutable folders of files, switched together by an append-only commit log.
-
-    ``commit`` writes new folders and then appends one record that names every table's folders:
-    ``tables`` replace what was there, ``appends`` add to it and copy nothing. Readers resolve the
-    newest commit, so a set of tables changes atomically for them and a failed run leaves the
-    previous commit in force. Assumes one writer at a time.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        return read_if_exists(lambda: self.spark.read.json(f"{self.root}/_commits"))
-
-    def current(self) -> dict:
-        commits = self._commits()
-        if commits is None or "version" not in commits.columns:
-            return {}
-        row = commits.orderBy(F.col("version").desc()).first()
-        return {k: v for k, v in row.asDict().items() if k not in ("version", "committed_at", "batch") and v}
-
-    def version(self) -> int:
-        commits = self._commits()
-        if commits is None or "version" not in commits.columns:
-            return 0
-        return int(commits.agg(F.max("version")).first()[0] or 0)
-
-    def read(self, table: str, default: DataFrame | None = None) -> DataFrame | None:
-        paths = self.current().get(table)
-        return self.spark.read.parquet(*paths) if paths else default
-
-    def start(self, tables: dict[str, DataFrame]) -> None:
-        """Take over the given tables, except those that the store has already."""
-        missing = {name: df for name, df in tables.items() if name not in self.current()}
-        if missing:
-            self.commit(missing)
-
-    def report(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a job's report into a new folder beside the tables and read it back."""
-        path = f"{self.root}/_reports/{name}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def last_batch(self) -> int:
-        """The newest micro-batch that was committed, or -1."""
-        commits = self._commits()
-        if commits is None or "batch" not in commits.columns:
-            return -1
-        last = commits.agg(F.max("batch")).first()[0]
-        return -1 if last is None else int(last)
-
-    def commit(self, tables: dict[str, DataFrame], batch: int | None = None,
-               appends: dict[str, DataFrame] | None = None) -> int:
-        version = self.version() + 1
-        record = dict(self.current())
-        for name, df in [*tables.items(), *(appends or {}).items()]:
-            path = f"{self.root}/{name}/v={version}"
-            df.write.mode("overwrite").parquet(path)
-            record[name] = [path] if name in tables else [*record.get(name, []), path]
-        record["version"] = version
-        if batch is not None:
-            record["batch"] = batch
-        record["committed_at"] = dt.datetime.now(dt.timezone.utc).isoformat()
-        self.spark.createDataFrame([record]).coalesce(1).write.mode("append").json(f"{self.root}/_commits")
-        return version

@@ -10,7 +10,8 @@ from claimwatch.operators import operational as O
 from claimwatch.operators import training as TR
 from claimwatch.schemas import REGISTRY_COLUMNS
 from claimwatch.session import configure, run_dir
-from claimwatch.sources.sinks import SnapshotStore
+from claimwatch.plans.operational import open_store, stored
+from claimwatch.sources.runs import last_run, read_runs, write_run
 from claimwatch.sources.tables import read_table, read_table_stream
 from claimwatch.streaming.sinks import append_batch, run_to_completion, try_read
 
@@ -54,24 +55,28 @@ def score_stream_alerts(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.schema(ALERT_OUTPUT).parquet(f"{out}/alerts")  # declared, as there may be no alert at all
 
 
-def sync_micro_batch(batch: DataFrame, batch_id: int, store: SnapshotStore, base: dict, log_path: str) -> None:
-    """Insert a batch of stored claims into the registry, add their code rows and refresh the
-    provider and patient counters, all published under one commit. A batch that was committed
-    before is skipped, so a replay leaves its decisions as they were."""
-    if batch_id <= store.last_batch():
+def sync_micro_batch(batch: DataFrame, batch_id: int, store: str, base: dict) -> None:
+    """Insert a batch of stored claims into the registry with its code rows and decisions, and recount
+    the providers and patients whose claims it added.
+
+    The batch is one run of the store (run 0 is its beginning). One that finished before is skipped,
+    so a replay leaves its decisions as they were.
+    """
+    spark, run = batch.sparkSession, batch_id + 1
+    if run <= last_run(spark, store):
         return
-    store.start({"claim_registry": base["claim_registry"]})
-    registry = store.read("claim_registry")
+    registry = stored(spark, store, "claim_registry")
     decided = O.insert_claims(batch, registry).persist()
     try:
-        append_batch(decided.select("claim_id", "accepted", "reason", "last_updated"), log_path, batch_id)
-        accepted = decided.where(F.col("accepted")).select("row.*")
-        new_registry = registry.select(*REGISTRY_COLUMNS).unionByName(accepted.select(*REGISTRY_COLUMNS))
-        store.commit({"providers": O.provider_rollup(base["providers"], new_registry),
-                      "patients": O.patient_rollup(base["patients"], new_registry)}, batch_id,
-                     appends={"claim_registry": accepted.select(*REGISTRY_COLUMNS),
-                              "diagnosis_codes": O.diagnosis_rows(accepted),
-                              "procedure_codes": O.procedure_rows(accepted)})
+        accepted = decided.where(F.col("accepted")).select("row.*").select(*REGISTRY_COLUMNS)
+        claims = registry.select(*REGISTRY_COLUMNS).unionByName(accepted)
+        touched = lambda df, key: df.join(accepted.select(key).distinct(), key, "left_semi")
+        write_run(spark, store, {
+            "decisions": decided.select("claim_id", "accepted", "reason", "last_updated"), "claim_registry": accepted,
+            "diagnosis_codes": O.diagnosis_rows(decided.where("accepted").select("row.*")),
+            "procedure_codes": O.procedure_rows(decided.where("accepted").select("row.*")),
+            "providers": O.provider_rollup(touched(base["providers"], "provider_id"), touched(claims, "provider_id")),
+            "patients": O.patient_rollup(touched(base["patients"], "patient_id"), touched(claims, "patient_id"))}, run)
     finally:
         decided.unpersist()
 
@@ -80,10 +85,10 @@ def sync_operational_store(spark: SparkSession, root: str, out: str | None = Non
     """Feed the operational store from the stream of stored claims; returns each claim's insert decision."""
     configure(spark)
     out = out or run_dir(spark, root, "sync_operational_store")
-    store = SnapshotStore(spark, f"{out}/store")
-    base = {name: read_table(spark, root, name) for name in ("claim_registry", "providers", "patients")}
+    store = open_store(spark, root, f"{out}/store")
+    base = {name: read_table(spark, root, name) for name in ("providers", "patients")}
     stream = read_table_stream(spark, root, "claim_facts")
-    q = (stream.writeStream.foreachBatch(lambda df, bid: sync_micro_batch(df, bid, store, base, f"{out}/decisions"))
+    q = (stream.writeStream.foreachBatch(lambda df, bid: sync_micro_batch(df, bid, store, base))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     run_to_completion(q)
-    return spark.read.parquet(f"{out}/decisions").select("claim_id", "accepted", "reason", "last_updated", "batch_id")
+    return read_runs(spark, store, "decisions").select("claim_id", "accepted", "reason", "last_updated", (F.col("run") - 1).cast("int").alias("batch_id"))

@@ -140,17 +140,16 @@ def test_approximate_queries_within_bounds(spark, sf001):
             assert abs(rank - p * len(vals)) <= 0.01 * len(vals) + 1
 
 
-def test_insert_job_publishes_consistent_snapshot(spark, odd, tmp_path):
-    from claimwatch.plans.operational import insert_operational_claims
-    from claimwatch.sources.sinks import SnapshotStore
-    store = SnapshotStore(spark, str(tmp_path / "store"))
+def test_inserted_claims_and_codes_appear_together(spark, odd, tmp_path):
+    from claimwatch.plans.operational import insert_operational_claims, stored
+    store = str(tmp_path / "store")
     decisions = insert_operational_claims(spark, odd, store=store)
-    registry = store.read("claim_registry")
+    registry = stored(spark, store, "claim_registry")
     accepted = decisions.where("accepted").select("claim_id")
     assert registry.groupBy("claim_id").count().where("count > 1").count() == 0
     assert accepted.join(registry, "claim_id", "left_anti").count() == 0
     for table in ("diagnosis_codes", "procedure_codes"):
-        assert store.read(table).join(registry, "claim_id", "left_anti").count() == 0
+        assert stored(spark, store, table).join(registry, "claim_id", "left_anti").count() == 0
     # A second run refuses every claim it inserted before.
     again = insert_operational_claims(spark, odd, store=store)
     assert again.where("accepted").count() == 0

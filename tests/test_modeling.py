@@ -8,7 +8,7 @@ from claimwatch.operators import drift as DR
 from claimwatch.operators import training as TR
 from claimwatch.plans import drift, modeling, operational
 from claimwatch.session import shared_dir
-from claimwatch.sources.sinks import SnapshotStore
+from claimwatch.sources.runs import last_run
 from claimwatch.sources.tables import read_table
 from tests.helpers import same_rows, spark_rows
 
@@ -93,16 +93,17 @@ def test_decision_log_agrees_with_single_runs(spark, sf001, tmp_path):
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_repeated_store_run_changes_nothing(spark, request, scale, tmp_path):
     root = request.getfixturevalue(scale)
-    store = SnapshotStore(spark, str(tmp_path / "store"))
-    store.start({t: read_table(spark, root, t) for t in ("claim_registry", "fraud_alerts")})
+    store = str(tmp_path / "store")
     first = spark_rows(operational.operational_store_run(spark, root, store=store))
-    alerts = spark_rows(store.read("fraud_alerts"))
+    alerts = spark_rows(operational.stored(spark, store, "fraud_alerts"))
     assert len({r[0] for r in first}) == len(first) and any(r[1] for r in first)
     gone = read_table(spark, root, "claim_deletions").select("claim_id")
     for table in ("claim_registry", "diagnosis_codes", "procedure_codes"):
-        assert store.read(table).join(gone, "claim_id", "left_semi").isEmpty()
+        assert operational.stored(spark, store, table).join(gone, "claim_id", "left_semi").isEmpty()
+    runs = last_run(spark, store)
     assert same_rows(first, spark_rows(operational.operational_store_run(spark, root, store=store)))
-    assert same_rows(alerts, spark_rows(store.read("fraud_alerts")))
-    patient = store.read("claim_registry").where("patient_id is not null").first().patient_id
+    assert last_run(spark, store) == runs  # nothing was written
+    assert same_rows(alerts, spark_rows(operational.stored(spark, store, "fraud_alerts")))
+    patient = operational.stored(spark, store, "claim_registry").where("patient_id is not null").first().patient_id
     found = operational.patient_history(spark, root, ids=[patient], store=store).select("patient_id").distinct().collect()
     assert [r.patient_id for r in found] == [patient]

@@ -82,17 +82,27 @@ def test_streaming_aggregates_equal_whole_table(spark, tmp_path):
     assert em.where(F.col("warning") != (F.col("error_pct") > 5.0)).count() == 0
 
 
-def test_replayed_store_batch_changes_nothing(spark, odd, tmp_path):
-    from claimwatch.sources.sinks import SnapshotStore
+def test_store_batches_are_applied_once_and_counted(spark, odd, tmp_path):
+    """A replayed batch changes nothing; a run that broke off before its end is not seen and written anew."""
+    from claimwatch.plans.operational import open_store, stored
+    from claimwatch.sources.runs import last_run, read_runs
     from claimwatch.streaming.operational import sync_micro_batch
-    store = SnapshotStore(spark, str(tmp_path / "store"))
-    base = {name: read_table(spark, odd, name) for name in ("claim_registry", "providers", "patients")}
-    facts, log = read_table(spark, odd, "claim_facts"), str(tmp_path / "log")
-    accepted = lambda: spark.read.parquet(log).where("accepted").count()
-    sync_micro_batch(facts, 0, store, base, log)
-    once = accepted(), store.version()
-    sync_micro_batch(facts, 0, store, base, log)
-    assert once == (accepted(), store.version()) and once[0] > 0
+    store = open_store(spark, odd, str(tmp_path / "store"))
+    base = {name: read_table(spark, odd, name) for name in ("providers", "patients")}
+    facts = read_table(spark, odd, "claim_facts")
+    half = facts.where(F.pmod(F.hash("claim_id"), F.lit(2)) == 0)
+    accepted = lambda: read_runs(spark, store, "decisions").where("accepted").count()
+    sync_micro_batch(half, 0, store, base)
+    once = accepted()
+    sync_micro_batch(half, 0, store, base)
+    assert once == accepted() > 0 and last_run(spark, store) == 1
+    read_table(spark, odd, "claim_registry").limit(3).withColumn("run", F.lit(2)).write.mode("append").partitionBy("run").parquet(f"{store}/claim_registry")
+    claims = stored(spark, store, "claim_registry").count()
+    sync_micro_batch(facts, 1, store, base)
+    registry = stored(spark, store, "claim_registry")
+    assert registry.count() == claims + accepted() - once == registry.select("claim_id").distinct().count()
+    counted = read_runs(spark, store, "providers").groupBy("provider_id").agg(F.max_by("total_claims", "run").alias("n"))
+    assert not counted.isEmpty() and counted.join(registry.groupBy("provider_id").count(), "provider_id").where("n != count").isEmpty()
 
 
 def test_claim_dated_ahead_costs_no_other_claim(spark, tmp_path):
