@@ -176,7 +176,7 @@ def missing_profile(claims: DataFrame) -> DataFrame:
         aggs.append(F.count_if(c.isNull()).alias(f"n_{f.name}"))
         type_name = f.dataType.typeName()
         if type_name == "string":
-            blank = c.rlike(r"^\s*$") | (c == "None")
+            blank = c.rlike(r"(?U)^\s*$") | (c == "None")  # white space of any alphabet
         elif type_name == "array":
             blank = F.size(c) == 0
         else:

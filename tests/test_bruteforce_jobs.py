@@ -1,14 +1,17 @@
 """Jobs without a SQL statement, checked against plain-Python computations over the sample tables."""
 
 import collections
+import datetime as dt
 import decimal
 import statistics
 
 import pyarrow.parquet as pq
 
+from claimwatch.operators.reports import missing_profile
 from claimwatch.plans import messages as PM
 from claimwatch.plans import operational as PO
 from claimwatch.plans import warehouse as PW
+from claimwatch.sources.tables import read_table
 
 
 def _rows(root, name):
@@ -68,3 +71,27 @@ def test_patient_rollup(spark, odd):
             assert g.patient_age == best["patient_age"]
         else:
             assert g.patient_age == p["patient_age"]
+
+
+def test_claims_in_window(spark, odd):
+    end = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    times = [r["processing_timestamp"] for r in _rows(odd, "claim_facts") if r["processing_timestamp"]]
+    inside = lambda t, since, until: end - dt.timedelta(days=since) <= t.astimezone(dt.timezone.utc) and (until is None or t <= end - dt.timedelta(days=until))
+    for since, until in ((30, None), (60, 30)):
+        want = sum(inside(t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc), since, until) for t in times)
+        assert PW.claims_in_window(spark, odd, "2026-12-01T00:00:00Z", since, until).count() == want > 0
+
+
+def test_missing_profile(spark, odd):
+    """One column gets values made up for the test, blanks of other alphabets among them."""
+    facts = read_table(spark, odd, "claim_facts")
+    made = spark.createDataFrame([("", "a"), (" \t\n", "b"), ("　\xa0", "c"), ("None", "d"), ("none", "e"), ("x ", "f"), (None, "g")], "notes string, claim_id string")
+    got = {r.column_name: r for r in missing_profile(facts.unionByName(made, allowMissingColumns=True)).collect()}
+    rows = _rows(odd, "claim_facts")
+    assert set(got) == set(rows[0])
+    for name, r in got.items():
+        values = [row[name] for row in rows]
+        blanks = sum(v == [] or isinstance(v, str) and (not v.strip() or v == "None") for v in values)
+        nulls = sum(v is None for v in values) + {"claim_id": 0, "notes": 1}.get(name, 7)
+        assert (r.rows, r.nulls, r.blanks) == (len(rows) + 7, nulls, blanks + 4 * (name == "notes")), name
+        assert abs(r.null_pct - 100 * nulls / (len(rows) + 7)) < 1e-9
