@@ -5,13 +5,14 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from claimwatch.functions.ranking import ranked, running_sum
 from claimwatch.operators import drift as DR
 from claimwatch.operators import features as FE
 from claimwatch.operators import metrics as MT
-from claimwatch.operators.smote import nearest_neighbours, smote
+from claimwatch.operators.smote import cut_sample, nearest_neighbours, smote
 from claimwatch.functions import columns as C
 
 
@@ -71,14 +72,15 @@ def _brute_knn(points, k):
     return out
 
 
-def test_nearest_neighbours_exact(spark):
+@pytest.mark.parametrize("cell_points", [1024, 12])
+def test_nearest_neighbours_exact(spark, cell_points):
     rnd = random.Random(3)
     pts = [(round(rnd.uniform(0, 3000), 2), float(rnd.randint(0, 95)), float(rnd.randint(-30, 120)), float(rnd.randint(0, 1))) for _ in range(150)]
     pts += [pts[0]] * 3 + [(20000.0, 40.0, 10.0, 0.0)]  # copies and a far outlier
     feats = ["a", "b", "c", "d"]
     df = spark.createDataFrame([(*p, 1) for p in pts], "a double, b double, c double, d double, one int")
     points = df.groupBy(*feats).agg(F.count(F.lit(1)).alias("mult")).withColumn("pid", C.row_hash(*feats))
-    nb = nearest_neighbours(points, feats, 5)
+    nb = nearest_neighbours(points, feats, 5, cell_points)
     coords = {r.pid: (r.a, r.b, r.c, r.d) for r in points.collect()}
     mult = {r.pid: r.mult for r in points.collect()}
     got = {}
@@ -90,6 +92,29 @@ def test_nearest_neighbours_exact(spark):
         assert np.allclose(sorted(got[pid]), brute[i]), (p, mult[pid])
 
 
+def test_points_compared_stay_level_as_rows_grow():
+    def compared(n):
+        rnd = np.random.default_rng(7)
+        x = np.stack([rnd.gamma(2, 900, n), rnd.integers(0, 96, n), rnd.integers(-5, 90, n), rnd.integers(0, 2, n)], axis=1)
+        cuts = cut_sample(x[::8], 8)
+        _, own = cuts.cells(x, np.zeros(n))
+        sizes = np.bincount(own, minlength=len(cuts.by))
+        some = x[:: n // 200]
+        reach = np.array([np.partition(np.sqrt(((x - p) ** 2).sum(axis=1)), 5)[5] for p in some])
+        row, cell = cuts.cells(some, reach)
+        return sizes[cell].sum() / len(some)
+
+    assert compared(40_000) < 1.5 * compared(4_000)
+
+
+def test_neighbours_of_equal_and_few_points(spark):
+    points = spark.createDataFrame([(1, 5.0, 2), (2, 5.0, 1)], "pid long, a double, mult long")
+    got = {(r.pid, r.slot): r.nid for r in nearest_neighbours(points, ["a"], 5).collect()}
+    assert got == {(1, 0): 1, (1, 1): 2, (2, 0): 1, (2, 1): 1}
+    assert nearest_neighbours(points.where("pid = 2"), ["a"], 5).count() == 0
+    assert nearest_neighbours(points.where("pid = 3"), ["a"], 5).count() == 0
+
+
 def test_smote_size_and_segments(spark):
     rnd = random.Random(5)
     rows = [(rnd.uniform(0, 1000), float(rnd.randint(0, 90)), float(rnd.randint(0, 60)), 0.0, 1.0, 0.0, 0.0, 0) for _ in range(300)]
