@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from claimwatch.schemas import CLAIM_ERRORS, FACT_COLUMNS
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
+                     rebalance: bool = True) -> None:
     """Overwrite exactly the partitions present in ``df`` (dynamic partition overwrite).
 
     Re-running the same write (a replayed micro-batch or batch job) replaces its own partitions
     and leaves every other partition alone, which makes the write idempotent. Rows are clustered
     by the partition columns first so each task writes few files;
-    a large partition, such as a whole micro-batch, is split over many tasks.
+    a large partition, such as a whole micro-batch, is split over many tasks. Without ``rebalance``
+    the rows are written as the caller has dealt them.
     """
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+    dealt = df.hint("rebalance", *partition_cols) if rebalance else df
+    (dealt.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).format(fmt).save(path))
 
 
