@@ -1,7 +1,8 @@
 """Find personal data and credentials: fixed patterns, and a classifier learnt from voting labelers.
 
 Four kinds are found by pattern and checked by rule. Long words that mix letters and digits may be
-credentials, which no one pattern covers. Three labelers vote on each: its format, words from a
+credentials, which no one pattern covers; so may shorter ones that follow a name such as "password:".
+Three labelers vote on each: its format, words from a
 list near it, and how it stands in its context. Expectation-maximisation over the counts of votes
 estimates how reliable each labeler is and how likely each combination is right; with these as
 labels a naive Bayes classifier of the span itself is trained, which decides.
@@ -23,7 +24,9 @@ EMAIL = rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = rf"(?:\G|(?<!{DIGIT})){DIGIT}++\.{DIGIT}++\.{DIGIT}++\.{DIGIT}++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-LONG_WORD = r"""[A-Za-z0-9_=:"'/+-]{16,}+"""
+LONG_WORD = r"""[A-Za-z0-9_=:"'/+-]{%d,}+"""
+# The search stops only at = and :, then looks back for a name.
+NAMED_VALUE = r"""[=:](?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|api.?key|access.?key|private.?key)["']?[=:])[\x20"']{0,2}+[!-~&&[^"',;]]{%d,}+"""
 
 FORMAT = r"""^[A-Z]{4}[A-Z0-9]{12,}$|[=:"'][0-9a-f]{12,}["']?$|[=:"'][A-Za-z0-9/+]{20,}["']?$"""
 CREDENTIAL_WORDS = r"(?i)passw|passphrase|secret|token|credential|api.?key|access.?key|private.?key|akia|asia"
@@ -75,8 +78,20 @@ VOTES = ["format", "listed", "context"]
 TRAITS = ["length", "digits", "letters"]
 
 
-def candidates(text: Column) -> Column:
-    """Long words with letters and digits, the labelers' votes on them and the traits that the classifier sees."""
+def named_values(text: Column, least: int) -> Column:
+    """What follows a credential's name and = or :, without quotes and the space between."""
+    def value(span: Column) -> Column:
+        match = F.regexp_replace(span["match"], "^[=:][\\x20\"']*", "")
+        return F.struct((span["end"] - F.length(match)).alias("start"), span["end"].alias("end"), match.alias("match"))
+
+    return F.transform(spans(text, NAMED_VALUE % least), value)
+
+
+def candidates(text: Column, long: Column, named: Column) -> Column:
+    """Words with letters and digits, the labelers' votes on them and the traits that the classifier sees.
+
+    A named value that is part of a long word counts once, as that word.
+    """
     def describe(span: Column) -> Column:
         match = span["match"]
         before = F.substring(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24)))
@@ -89,7 +104,8 @@ def candidates(text: Column) -> Column:
             (match.rlike("[a-z]").cast("int") + 2 * match.rlike("[A-Z]").cast("int")).alias("letters"))
 
     mixed = lambda span: span["match"].rlike("[0-9]") & span["match"].rlike("[A-Za-z]")
-    return F.transform(F.filter(spans(text, LONG_WORD), mixed), describe)
+    apart = lambda span: mixed(span) & ~F.exists(long, lambda w: mixed(w) & (w["start"] < span["end"]) & (span["start"] < w["end"]))
+    return F.transform(F.concat(F.filter(long, mixed), F.filter(named, apart)), describe)
 
 
 def label_model(counts: list[tuple[tuple[bool, ...], int]], rounds: int = 50) -> dict[tuple[bool, ...], float]:
@@ -109,21 +125,25 @@ def label_model(counts: list[tuple[tuple[bool, ...], int]], rounds: int = 50) ->
     return chance
 
 
-def find_private_spans(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
+def find_private_spans(docs: DataFrame, threshold: float = 0.9, min_length: int = 16, min_named_length: int = 6) -> DataFrame:
     """Mark e-mail and IP addresses, payment cards, phone numbers and credentials in each text.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns for each row doc_id, n_email,
     n_ip, n_card, n_phone, base_sha256 (of these four kinds' spans), spans (all, credentials
     included, as kind:start:end joined by commas; code points, end exclusive) and n_credential.
-    A credential has at least ``threshold`` chance by the classifier and overlaps no other span. A
+    A credential has at least ``threshold`` chance by the classifier and overlaps no other span. It
+    holds a letter and a digit and has ``min_length`` characters, or ``min_named_length`` after a name
+    such as password, token or api_key with = or :. A
     null text counts as empty. Repeated rows are marked alike; a table without candidates trains
     nothing. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     found = [valid_spans(text, kind) for kind in KINDS]
-    unsure = F.when(text.rlike("[0-9]"), candidates(text))
-    rows = docs.select("doc_id", *found, unsure.alias("unsure")).checkpoint()
+    digit = text.rlike("[0-9]")
+    words = docs.select("doc_id", text.alias("text"), *found, F.when(digit, spans(text, LONG_WORD % min_length)).alias("long"),
+                        F.when(digit, named_values(text, min_named_length)).alias("named"))
+    rows = words.select("doc_id", *KINDS, candidates(F.col("text"), F.col("long"), F.col("named")).alias("unsure")).checkpoint()
 
     seen = rows.select(F.explode("unsure").alias("span")).select("span.*")
     table = seen.groupBy(*VOTES, *TRAITS).agg(F.count("*").alias("n"))  # votes and traits have few values each

@@ -168,6 +168,30 @@ def test_private_spans(docs, plain):
         assert plain[last][int(a):int(b)] in ("a@b.c", "_d@e.f", "1.2.3.4", "5.6.7.8", "4111 1111 1111 1111", "+1 (234) 567-8901"), kind
 
 
+def test_credentials_short_ones_included(spark):
+    # All credentials are made up for this test.
+    rng = random.Random(3)
+    word = lambda n: "".join(rng.choices("abcdefghkmnpqrstuvwxyz", k=n))
+    mixed = lambda n: word(n - 3) + str(rng.randint(100, 999))
+    rows, planted = [], {}
+    for i in range(400):
+        prose = " ".join(word(rng.randint(2, 9)) for _ in range(12))
+        secret = mixed(rng.randint(7, 12)) if i % 2 else mixed(32)
+        name = rng.choice(["password: ", "Password=", "passwd: ", "secret: '", "auth token: "])
+        if i % 4 < 2:
+            planted[i] = secret
+            prose += f" {name}{secret}"
+        else:  # not credentials: numbered names and links, and a name without a value
+            prose += f" the password: see page {rng.randint(10, 99)} of {word(12)}-{word(6)}-{rng.randint(1, 9)} at {word(7)}{rng.randint(10, 99)}"
+        rows.append((i, f"{prose} {word(5)}"))
+    texts_of = dict(rows)
+    found = {r.doc_id: [texts_of[r.doc_id][int(a):int(b)] for _, a, b in (s.split(":") for s in r.spans.split(",") if s)]
+             for r in find_private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    caught = [i for i, secret in planted.items() if any(secret in s for s in found[i])]
+    assert len(caught) >= 0.9 * len(planted)
+    assert sum(bool(found[i]) for i in texts_of if i not in planted) <= 0.05 * len(planted)
+
+
 def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
