@@ -26,7 +26,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LONG_WORD = r"""[A-Za-z0-9_=:"'/+-]{%d,}+"""
 # The search stops only at = and :, then looks back for a name.
-NAMED_VALUE = r"""[=:](?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|api.?key|access.?key|private.?key)["']?[=:])[\x20"']{0,2}+[!-~&&[^"',;]]{%d,}+"""
+NAMED_VALUE = r"""[=:](?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|api.?key|access.?key|private.?key)["']?\x20?[=:])[\x20"']{0,2}+[!-~&&[^"',;]]{%d,}+"""
 
 FORMAT = r"""^[A-Z]{4}[A-Z0-9]{12,}$|[=:"'][0-9a-f]{12,}["']?$|[=:"'][A-Za-z0-9/+]{20,}["']?$"""
 CREDENTIAL_WORDS = r"(?i)passw|passphrase|secret|token|credential|api.?key|access.?key|private.?key|akia|asia"

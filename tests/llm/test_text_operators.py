@@ -177,7 +177,7 @@ def test_credentials_short_ones_included(spark):
     for i in range(400):
         prose = " ".join(word(rng.randint(2, 9)) for _ in range(12))
         secret = mixed(rng.randint(7, 12)) if i % 2 else mixed(32)
-        name = rng.choice(["password: ", "Password=", "passwd: ", "secret: '", "auth token: "])
+        name = rng.choice(["password: ", "Password=", "passwd: ", "secret: '", "auth token = "])
         if i % 4 < 2:
             planted[i] = secret
             prose += f" {name}{secret}"
