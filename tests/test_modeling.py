@@ -1,6 +1,7 @@
 """The modelling jobs from training to alerts, with a small forest, and the jobs that keep lasting records."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from claimwatch.functions.time import ts_lit
@@ -20,6 +21,16 @@ def trained(spark, sf001):
     return modeling.train_and_promote(spark, sf001, SMALL)
 
 
+def test_a_fresh_forest_scores_in_a_session_that_observed_rows(spark):
+    claims = spark.range(80).selectExpr(
+        "double(id) as claim_amount", "int(id % 9) as patient_age", "int(id % 5) as days_to_submission", "0 as status_denied",
+        "1 as status_paid", "0 as is_er", "0 as is_inpatient", "int(id > 50) as is_fraud")
+    rows = Observation()
+    claims.observe(rows, F.count(F.lit(1)).alias("n")).collect()
+    model = TR.fit_forest(claims, TR.ForestParams(num_trees=2, max_depth=2), "none")
+    assert rows.get["n"] == TR.score(model, claims).where("fraud_score between 0 and 1").count() == 80
+
+
 def test_metrics_describe_the_split(spark, sf001, trained):
     run, _ = trained
     row, split = run.metrics.first(), run.split
