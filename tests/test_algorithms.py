@@ -145,6 +145,8 @@ def test_smote_size_and_segments(spark):
         assert ok
     again = smote(df.repartition(5), feats, "is_fraud", 5, 42).where("synthetic")
     assert again.exceptAll(out.where("synthetic")).count() == 0
+    plan = out.where("synthetic")._jdf.queryExecution().optimizedPlan().toString()  # what comes last stands first
+    assert plan.index("explode(sequence(1") < plan.index("Join ")  # the many drawn rows are in no join
 
 
 def _ks(a, b):
