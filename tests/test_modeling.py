@@ -81,6 +81,13 @@ def test_score_drift_laws(spark, sf001, trained):
     assert row.drift == (row.p_value < 0.05)
 
 
+def test_drift_is_found_from_stored_scores(spark, sf001, trained, monkeypatch):
+    plans, find = [], DR.score_drift
+    monkeypatch.setattr(DR, "score_drift", lambda scored: plans.append(scored._jdf.queryExecution().executedPlan().toString()) or find(scored))
+    modeling.model_score_drift(spark, sf001)
+    assert len(plans) == 1 and "EvalPython" not in plans[0] and "UDF" not in plans[0]
+
+
 def test_no_predicted_fraud_gives_no_alert(spark, sf001, trained, tmp_path):
     from claimwatch.streaming.operational import ALERT_OUTPUT, alert_micro_batch
     alert_micro_batch(read_table(spark, sf001, "claim_facts").limit(0), 0, trained[0].model, str(tmp_path / "alerts"))
